@@ -15,7 +15,10 @@ from ..operators import approximate as X
 from ..operators import features as FE
 from ..operators import insights as N
 from ..operators import measures as M
+from ..operators import quality as QL
 from ..operators import reports as R
+from ..streaming import feed as S
+from . import jobs as J
 from .data import RetailData
 
 
@@ -328,3 +331,86 @@ def approx_line_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
 
 def approx_customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.approx_customer_segments(_d(spark, base_dir).customer_features)
+
+
+# validation and data quality -------------------------------------------------
+def _raw(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    from ..sources.tables import RAW_TABLES, read_raw
+    return {t: read_raw(spark, base_dir, t) for t in RAW_TABLES}
+
+
+def _stored(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    from ..sources.tables import RAW_TABLES, read_as_stored
+    return {t: read_as_stored(spark, base_dir, t) for t in RAW_TABLES}
+
+
+def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return QL.null_profile(_stored(spark, base_dir))
+
+
+def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return QL.table_profile(_stored(spark, base_dir))
+
+
+def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _d(spark, base_dir)
+    return QL.check_constraints({"customers": d.customers, "products": d.products, "inventory": d.inventory})
+
+
+def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _d(spark, base_dir)
+    return QL.check_foreign_keys(d.transactions, d.customers, d.products, d.inventory)
+
+
+def iqr_outlier_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return QL.iqr_outlier_stats(_raw(spark, base_dir)["pos_transactions"])
+
+
+def column_mode(spark: SparkSession, base_dir: str) -> DataFrame:
+    return QL.column_mode(_raw(spark, base_dir)["customers"], "gender")
+
+
+def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return QL.quality_report(_raw(spark, base_dir))
+
+
+# batch jobs (outputs go to a fresh folder under spark.checkpoint.dir) -------
+def validate_raw_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return J.validate_raw_tables(spark, base_dir, J.job_folder(spark, "validation"))
+
+
+def clean_raw_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return J.clean_raw_tables(spark, base_dir, J.job_folder(spark, "clean"))
+
+
+def build_feature_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    clean_dir = J.job_folder(spark, "clean")
+    J.clean_raw_tables(spark, base_dir, clean_dir)
+    return J.build_feature_tables(spark, clean_dir, J.job_folder(spark, "features"))
+
+
+def publish_query_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return J.publish_query_tables(spark, base_dir, J.job_folder(spark, "warehouse"))
+
+
+def export_query_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    return J.export_query_results(spark, _d(spark, base_dir), J.job_folder(spark, "query_results"))
+
+
+# streaming over the point-of-sale feed ---------------------------------------
+def ingest_pos_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = J.job_folder(spark, "ingest")
+    return S.ingest_pos_feed(spark, base_dir, f"{run}/lines", f"{run}/checkpoint",
+                             file_glob="pos_transactions.parquet")
+
+
+def stream_store_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = J.job_folder(spark, "store_daily")
+    return S.stream_store_daily_revenue(spark, base_dir, f"{run}/totals", f"{run}/checkpoint",
+                                        file_glob="pos_transactions.parquet")
+
+
+def stream_feed_quality_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = J.job_folder(spark, "feed_quality")
+    return S.stream_feed_quality_monitor(spark, base_dir, f"{run}/state", f"{run}/checkpoint",
+                                         file_glob="pos_transactions.parquet")
