@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import capitalize_first, parse_day, parse_plain_number, parse_sale_time, strip_space
-from ..functions.ordering import forward_fill
+from ..functions.ordering import forward_fill, materialize
 from ..functions.stats import exact_percentiles
 from ..sources.schemas import POS_LINE_COLUMNS
 
@@ -63,7 +63,7 @@ class CustomerStages:
 def customer_stages(raw: DataFrame) -> CustomerStages:
     raw = raw.select(*CUSTOMER_COLUMNS)
     deduped = dedup_rows(raw)
-    dense = drop_sparse_rows(deduped, CUSTOMER_COLUMNS)
+    dense = materialize(drop_sparse_rows(deduped, CUSTOMER_COLUMNS))
     age_median = exact_percentiles(dense, "age", {"_age_median": 0.5}, bounded=True)
     filled = with_scalars(dense, age_median).select(
         "customer_id",
@@ -166,7 +166,9 @@ def _cap(col: str, prefix: str) -> Column:
 def transaction_stages(raw: DataFrame) -> TransactionStages:
     lines = raw.select(*POS_LINE_COLUMNS)
     deduped = dedup_rows(lines)
-    dense = drop_sparse_rows(deduped, POS_LINE_COLUMNS)
+    # Every statistic below reads the deduplicated lines. Materialise them once: otherwise each
+    # statistic pushes its own filter below the dedup and the feed is shuffled once per statistic.
+    dense = materialize(drop_sparse_rows(deduped, POS_LINE_COLUMNS))
     parsed = dense.withColumn("transaction_date", parse_sale_time("transaction_date"))
 
     # Round 1: latest sale time and the medians used for filling.

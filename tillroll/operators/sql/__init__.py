@@ -14,10 +14,11 @@ PRELUDE = "cleaned_tables.sql"
 
 
 def sql_for(name: str) -> str:
-    """The full SQL of one query: the cleaning CTEs followed by the query body."""
-    prelude = (HERE / PRELUDE).read_text().rstrip().rstrip(",")
+    """The full SQL of one query: the shared CTEs, then the query body (a ``SELECT``, or more
+    CTEs starting with a comma)."""
+    prelude = (HERE / PRELUDE).read_text().rstrip()
     body = (HERE / f"{name}.sql").read_text().strip().rstrip(";")
-    return f"{prelude},\n{body}" if body.lower().startswith("q as") else f"{prelude}\n{body}"
+    return f"{prelude}\n{body}"
 
 
 def oracle_queries() -> dict[str, str]:
