@@ -149,12 +149,16 @@ class TransactionStages:
     cleaned: DataFrame
 
 
-def _fence_stats(df: DataFrame, col: str, prefix: str) -> DataFrame:
-    q = exact_percentiles(df, col, {f"{prefix}_q1": 0.25, f"{prefix}_q3": 0.75,
-                                    f"{prefix}_p05": 0.05, f"{prefix}_p95": 0.95}, bounded=True)
-    iqr = F.col(f"{prefix}_q3") - F.col(f"{prefix}_q1")
-    return (q.withColumn(f"{prefix}_lower", F.col(f"{prefix}_q1") - 1.5 * iqr)
-             .withColumn(f"{prefix}_upper", F.col(f"{prefix}_q3") + 1.5 * iqr))
+FENCE_PROBS = [0.25, 0.75, 0.05, 0.95]
+
+
+def _fence_columns(prefix: str) -> list[Column]:
+    """Q1, Q3, P5, P95 and the 1.5 x IQR fences from the percentile array ``_{prefix}``."""
+    arr = F.col(f"_{prefix}")
+    q1, q3 = arr[0], arr[1]
+    return [q1.alias(f"{prefix}_q1"), q3.alias(f"{prefix}_q3"), arr[2].alias(f"{prefix}_p05"),
+            arr[3].alias(f"{prefix}_p95"), (q1 - 1.5 * (q3 - q1)).alias(f"{prefix}_lower"),
+            (q3 + 1.5 * (q3 - q1)).alias(f"{prefix}_upper")]
 
 
 def _cap(col: str, prefix: str) -> Column:
@@ -171,11 +175,12 @@ def transaction_stages(raw: DataFrame) -> TransactionStages:
     dense = materialize(drop_sparse_rows(deduped, POS_LINE_COLUMNS))
     parsed = dense.withColumn("transaction_date", parse_sale_time("transaction_date"))
 
-    # Round 1: latest sale time and the medians used for filling.
-    latest = parsed.agg(F.max("transaction_date").alias("_latest"))
-    med_q = exact_percentiles(parsed, "quantity", {"_med_q": 0.5}, bounded=True)
-    med_p = exact_percentiles(parsed, "unit_price", {"_med_p": 0.5}, bounded=True)
-    round1 = with_scalars(with_scalars(latest, med_q), med_p)
+    # Round 1, one pass: latest sale time and the medians used for filling. Quantity and price
+    # take few distinct values (set by the catalogue and its price points, not by the number of
+    # lines), so Spark's exact ``percentile`` (a value -> count map per task) is bounded here.
+    round1 = parsed.agg(F.max("transaction_date").alias("_latest"),
+                        F.percentile("quantity", 0.5).alias("_med_q"),
+                        F.percentile("unit_price", 0.5).alias("_med_p"))
     filled = with_scalars(parsed, round1).select(
         "transaction_id",
         F.coalesce("transaction_date", "_latest").alias("transaction_date"),
@@ -186,7 +191,9 @@ def transaction_stages(raw: DataFrame) -> TransactionStages:
     )
 
     # Round 2: interquartile fences of the filled columns; below the lower fence -> P5, above the upper -> P95.
-    fences = with_scalars(_fence_stats(filled, "quantity", "q"), _fence_stats(filled, "unit_price", "p"))
+    probs = F.array(*[F.lit(p) for p in FENCE_PROBS])
+    fences = filled.agg(F.percentile("quantity", probs).alias("_q"), F.percentile("unit_price", probs).alias("_p"))
+    fences = fences.select(*_fence_columns("q"), *_fence_columns("p"))
     capped = with_scalars(filled, fences).select(
         "transaction_id", "transaction_date", "customer_id", "product_id",
         _cap("quantity", "q").alias("quantity"),

@@ -36,11 +36,19 @@ class RetailData:
         return read_raw(self.spark, self.base_dir, name)
 
     # cleaned tables -------------------------------------------------------
+    @cached_property
+    def customer_stages(self) -> cleaning.CustomerStages:
+        return cleaning.customer_stages(self.raw("customers"))
+
+    @cached_property
+    def transaction_stages(self) -> cleaning.TransactionStages:
+        return cleaning.transaction_stages(self.raw("pos_transactions"))
+
     @cached_property
     def customers(self) -> DataFrame:
         if "customers" in self._cleaned:
             return self._cleaned["customers"]
-        return cleaning.clean_customers(self.raw("customers"))
+        return self.customer_stages.cleaned
 
     @cached_property
     def products(self) -> DataFrame:
@@ -58,7 +66,7 @@ class RetailData:
     def transactions(self) -> DataFrame:
         if "transactions" in self._cleaned:
             return self._cleaned["transactions"]
-        return cleaning.clean_transactions(self.raw("pos_transactions"))
+        return self.transaction_stages.cleaned
 
     # features -------------------------------------------------------------
     @cached_property

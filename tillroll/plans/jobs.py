@@ -60,7 +60,7 @@ def clean_raw_tables(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFra
         written[name] = path
     raw = {t: read_raw(spark, raw_dir, t) for t in RAW_TABLES}
     log_path = os.path.join(out_dir, "quality_log")
-    write_table(QL.quality_report(raw), log_path)
+    write_table(QL.quality_report(raw, stages=(d.customer_stages, d.transaction_stages)), log_path)
     written["quality_log"] = log_path
     return _counts(spark, written)
 

@@ -371,7 +371,8 @@ def column_mode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return QL.quality_report(_raw(spark, base_dir))
+    d = _d(spark, base_dir)
+    return QL.quality_report(_raw(spark, base_dir), stages=(d.customer_stages, d.transaction_stages))
 
 
 # batch jobs (outputs go to a fresh folder under spark.checkpoint.dir) -------
