@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from tillroll.operators import analytics as A
 from tillroll.operators import cleaning as C
 from tillroll.operators import features as FE
@@ -229,3 +230,39 @@ def test_repeat_rates(spark):
     cf = spark.createDataFrame([(f"C{i}", n) for i, n in enumerate([0, 1, 2, 3])], "customer_id string, total_orders bigint")
     r = FE.repeat_purchase_rate(cf).collect()[0]
     assert r.repeat_purchase_rate == pytest.approx(66.6666667)
+
+
+def test_backward_fill(spark):
+    from tillroll.functions.ordering import backward_fill
+    df = spark.createDataFrame([(i, v) for i, v in enumerate([None, "a", None, "b", None])], "k bigint, v string")
+    got = [r.f for r in backward_fill(df, [F.col("k")], "v", "f").orderBy("k").collect()]
+    assert got == ["a", "a", "b", "b", None]
+
+
+def test_cleaner_removes_planted_defects(spark, data_dir):
+    import os
+    from tillroll.operators.defects import inject_defects
+    from tillroll.plans.data import RetailData
+    clean = RetailData(spark, os.path.join(data_dir, "sf0.001")).transactions
+    dirty = inject_defects(clean)
+    assert dirty.count() > clean.count()
+    again = C.clean_transactions(dirty.withColumn("received_at", F.lit(None).cast("timestamp_ntz")))
+    stats = again.agg(F.min("quantity"), F.max("quantity"), F.count_if(F.col("transaction_date").isNull()),
+                      F.count_if(F.col("store_location").rlike(r"^\s|\s$"))).collect()[0]
+    assert stats[0] >= 0 and stats[1] < 150 and stats[2] == 0 and stats[3] == 0
+    assert again.count() <= clean.count()
+
+
+def test_measures_by_gender_and_store(spark, data_dir):
+    import os
+    from tillroll.operators.measures import measures_by
+    from tillroll.plans.data import RetailData
+    d = RetailData(spark, os.path.join(data_dir, "sf0.001"))
+    by_gender = measures_by(d.lines, d.customers, d.inventory_features, d.products, "gender").collect()
+    total_customers = d.customers.select("customer_id").distinct().count()
+    assert sum(r.total_customers for r in by_gender) >= total_customers
+    by_store = measures_by(d.lines, d.customers, d.inventory_features, d.products, "store_location").collect()
+    lines = d.lines.where(F.col("store_location").isNotNull()).count()
+    assert sum(r.total_revenue for r in by_store) == pytest.approx(
+        d.lines.where(F.col("store_location").isNotNull()).agg(F.sum("sales_amount")).collect()[0][0])
+    assert lines > 0

@@ -129,6 +129,15 @@ def forward_fill(df: DataFrame, order: Sequence[Column], value: str, out: str) -
     return filled.withColumn(out, F.col("__ff_best.v")).drop(PART, SEQ, "__ff_tag", "__ff_carry", "__ff_best")
 
 
+def backward_fill(df: DataFrame, order: Sequence[Column], value: str, out: str) -> DataFrame:
+    """``out`` = the next non-null ``value`` at or after each row in ``order`` (trailing nulls stay).
+
+    The same ordered scan as ``forward_fill`` over the reversed order.
+    """
+    reverse = [c.desc_nulls_last() if isinstance(c, Column) else F.col(c).desc_nulls_last() for c in order]
+    return forward_fill(df, reverse, value, out)
+
+
 def rank_desc(df: DataFrame, metric: str, name: str) -> DataFrame:
     """``name`` = 1 + number of rows with a strictly larger ``metric`` (ties share a rank, gaps follow).
 
