@@ -56,3 +56,24 @@ def test_export_records_failures_and_continues(spark, data_dir, scratch):
     assert {r.title for r in failed} >= {"low_stock_alerts"}
     ok = [r for r in manifest if r.error is None]
     assert all(r.row_count is not None for r in ok) and len(ok) >= 10
+
+
+def test_audit_figures_match_reference_sql(spark, data_dir):
+    from tillroll.operators.sql import HERE, PRELUDE
+    from .compare import duck_rows
+    base = os.path.join(data_dir, "sf0.01")
+    prelude = (HERE / PRELUDE).read_text()
+    _, rows = duck_rows(base, prelude + """
+        SELECT (SELECT count(*) FROM pos_transactions), (SELECT count(*) FROM tx_dedup), (SELECT count(*) FROM tx_dense),
+          (SELECT count_if(transaction_date IS NULL) FROM tx_parsed), (SELECT count_if(quantity IS NULL) FROM tx_parsed),
+          (SELECT count_if(unit_price IS NULL) FROM tx_parsed),
+          (SELECT count_if(quantity < qq1 - 1.5 * (qq3 - qq1) OR quantity > qq3 + 1.5 * (qq3 - qq1)) FROM tx_filled, tx_r2),
+          (SELECT count_if(unit_price < pq1 - 1.5 * (pq3 - pq1) OR unit_price > pq3 + 1.5 * (pq3 - pq1))
+             FROM tx_filled, tx_r2)""")
+    log = {r.operation: r for r in Q.quality_report(spark, base).where("table_name = 'transactions'").collect()}
+    want = rows[0]
+    got = (log["Deduplication"].metric_before, log["Deduplication"].metric_after,
+           log["Drop Corrupt Rows (>30% missing)"].metric_after, log["Impute Missing Date (Forward Fill)"].metric_before,
+           log["Impute Missing Quantity"].metric_before, log["Impute Missing Unit Price"].metric_before,
+           log["Outlier Treatment (quantity)"].metric_before, log["Outlier Treatment (unit_price)"].metric_before)
+    assert tuple(int(v) for v in got) == tuple(want)

@@ -62,8 +62,8 @@ class CustomerStages:
 
 def customer_stages(raw: DataFrame) -> CustomerStages:
     raw = raw.select(*CUSTOMER_COLUMNS)
-    deduped = dedup_rows(raw)
-    dense = materialize(drop_sparse_rows(deduped, CUSTOMER_COLUMNS))
+    deduped = materialize(dedup_rows(raw))
+    dense = drop_sparse_rows(deduped, CUSTOMER_COLUMNS)
     age_median = exact_percentiles(dense, "age", {"_age_median": 0.5}, bounded=True)
     filled = with_scalars(dense, age_median).select(
         "customer_id",
@@ -142,6 +142,7 @@ class TransactionStages:
     deduped: DataFrame
     dense: DataFrame
     parsed: DataFrame
+    fill_stats: DataFrame
     filled: DataFrame
     fences: DataFrame
     capped: DataFrame
@@ -169,10 +170,11 @@ def _cap(col: str, prefix: str) -> Column:
 
 def transaction_stages(raw: DataFrame) -> TransactionStages:
     lines = raw.select(*POS_LINE_COLUMNS)
-    deduped = dedup_rows(lines)
-    # Every statistic below reads the deduplicated lines. Materialise them once: otherwise each
-    # statistic pushes its own filter below the dedup and the feed is shuffled once per statistic.
-    dense = materialize(drop_sparse_rows(deduped, POS_LINE_COLUMNS))
+    # Every statistic below (and the audit counts) reads the deduplicated lines. Materialise them
+    # once: otherwise each statistic pushes its own filter below the dedup and the feed is
+    # shuffled once per statistic.
+    deduped = materialize(dedup_rows(lines))
+    dense = drop_sparse_rows(deduped, POS_LINE_COLUMNS)
     parsed = dense.withColumn("transaction_date", parse_sale_time("transaction_date"))
 
     # Round 1, one pass: latest sale time and the medians used for filling. Quantity and price
@@ -213,7 +215,7 @@ def transaction_stages(raw: DataFrame) -> TransactionStages:
         F.when(span > 0, (F.col("unit_price") - F.col("_pmin")) / span)
          .when(span == 0, F.lit(0.0)).alias("normalized_unit_price"),
     )
-    return TransactionStages(raw, deduped, dense, parsed, filled, fences, capped, price_range, cleaned)
+    return TransactionStages(raw, deduped, dense, parsed, round1, filled, fences, capped, price_range, cleaned)
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
