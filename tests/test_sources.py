@@ -58,3 +58,17 @@ def test_append_missing_products_keeps_existing_rows(spark, scratch):
     rows = spark.read.parquet(table).collect()
     assert len(rows) == 4
     assert sorted(r.product_id for r in rows if r.product_name is None) == ["P2", "p1 "]
+
+
+def test_load_file_by_extension(spark, scratch):
+    from tillroll.sources.files import load_file, write_csv
+    # Made-up stock rows written as CSV, then read back through the extension dispatch.
+    inv = spark.createDataFrame([("P1", 5, 2, 1, 3, 1.5, 2.0), ("P2", None, 2, 1, 3, 0.0, None)],
+                                "product_id string, current_stock bigint, reorder_level bigint, safety_stock bigint, "
+                                "lead_time_days bigint, avg_daily_sales double, cost_price double")
+    path = os.path.join(scratch, "inventory.CSV")
+    write_csv(inv, path)
+    back = load_file(spark, path, "inventory")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in inv.collect())
+    with pytest.raises(ValueError):
+        load_file(spark, os.path.join(scratch, "inventory.xlsx"), "inventory")
