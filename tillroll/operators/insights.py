@@ -192,3 +192,33 @@ def seasonal_index(sales: DataFrame) -> DataFrame:
         "category", "month_number", div_or_null(F.col("_m"), F.col("_all")).alias("seasonal_index")
     ).orderBy("category", "month_number")
 
+
+
+def basket_size_distribution(sales: DataFrame) -> DataFrame:
+    """Receipts (``transaction_id``) by number of lines: how many baskets have 1, 2, ... lines,
+    their share of all baskets and their mean basket value. Lines are first summed per receipt
+    (one shuffle by receipt id), then the receipts are counted per size (a small domain)."""
+    baskets = (sales.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id")
+               .agg(F.count(F.lit(1)).cast("bigint").alias("basket_lines"), F.sum("sales_amount").alias("_value")))
+    g = baskets.groupBy("basket_lines").agg(F.count(F.lit(1)).cast("bigint").alias("baskets"),
+                                            F.avg("_value").alias("avg_basket_value"))
+    total = g.agg(F.sum("baskets").alias("_t"))
+    return with_scalars(g, total).select("basket_lines", "baskets", pct(F.col("baskets"), F.col("_t")).alias("pct"),
+                                         "avg_basket_value").orderBy("basket_lines")
+
+
+HOLIDAY_FLAGS = ["Yes", "Y"]
+
+
+def holiday_uplift(sales: DataFrame) -> DataFrame:
+    """Per category: mean line revenue on public-holiday lines against other lines, and the
+    uplift in percent (null without lines of either kind or a zero base). A line counts as a
+    holiday line when its cleaned flag is 'Yes' or 'Y'."""
+    hol = F.col("is_holiday").isin(HOLIDAY_FLAGS)
+    g = sales.where(F.col("category").isNotNull()).groupBy("category").agg(
+        F.avg(F.when(hol, F.col("sales_amount"))).alias("holiday_avg_line"),
+        F.avg(F.when(~hol, F.col("sales_amount"))).alias("normal_avg_line"),
+        F.count_if(hol).cast("bigint").alias("holiday_lines"))
+    uplift = div_or_null((F.col("holiday_avg_line") - F.col("normal_avg_line")) * 100.0, F.col("normal_avg_line"))
+    return g.select("category", "holiday_lines", "holiday_avg_line", "normal_avg_line",
+                    uplift.alias("uplift_pct")).orderBy("category")

@@ -415,3 +415,12 @@ def stream_feed_quality_monitor(spark: SparkSession, base_dir: str) -> DataFrame
     run = J.job_folder(spark, "feed_quality")
     return S.stream_feed_quality_monitor(spark, base_dir, f"{run}/state", f"{run}/checkpoint",
                                          file_glob="pos_transactions.parquet")
+
+
+# further analyses ------------------------------------------------------------
+def basket_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return N.basket_size_distribution(_d(spark, base_dir).lines)
+
+
+def holiday_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return N.holiday_uplift(_d(spark, base_dir).lines)
