@@ -20,8 +20,12 @@ globally ordered tie-free key.
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,15 +45,26 @@ def checkpoint_ready(df: DataFrame) -> None:
         spark.sparkContext.setCheckpointDir(directory)
 
 
+def shared_folder(spark) -> str:
+    """The shared folder named by ``spark.checkpoint.dir`` (set on the context if needed)."""
+    directory = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not directory:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate tables")
+    return directory
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and continue from it.
 
-    Used at grain boundaries (per customer, per product) where a much smaller aggregate is
-    read more than once: the large input is processed once, and the lineage is cut, so a
-    lost executor does not send the job back to the raw feed.
+    Used at grain boundaries (deduplicated lines, per customer, per product) where a result is
+    read more than once: the input is processed once, later reads are columnar and pruned, and
+    the lineage is cut, so a lost executor does not send the job back to the raw feed. One job
+    writes the table (an RDD checkpoint would compute its input twice).
     """
-    checkpoint_ready(df)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(shared_folder(spark), "tillroll-tables", uuid.uuid4().hex)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
 
 
 def ordered_slices(df: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -60,7 +75,11 @@ def ordered_slices(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     result to be deterministic.
     """
     checkpoint_ready(df)
-    laid_out = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    # Persist first so that writing the checkpoint reuses the sorted partitions instead of
+    # recomputing them; the copy in the checkpoint folder then replaces the cached one.
+    sorted_parts = df.repartitionByRange(*order).sortWithinPartitions(*order).persist(StorageLevel.MEMORY_AND_DISK)
+    laid_out = sorted_parts.checkpoint(eager=True)
+    sorted_parts.unpersist()
     return laid_out.select(
         "*", F.spark_partition_id().alias(PART), F.monotonically_increasing_id().alias(SEQ)
     )

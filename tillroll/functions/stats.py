@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ordering import checkpoint_ready
+from .ordering import materialize
 
 DEFAULT_BUCKETS = 4096
 
@@ -63,8 +63,7 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: dict[str, float
     vals = df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull())
     # The distinct values with their counts are read several times below; checkpoint them
     # once so the input is computed once and the plan stays small.
-    checkpoint_ready(df)
-    counts = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")).checkpoint(eager=True)
+    counts = materialize(vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")))
     t = F.signum("_v") * F.log1p(F.abs("_v"))
     counts = counts.withColumn("_t", t)
     span = counts.groupBy(*by).agg(F.min("_t").alias("_tmin"), F.max("_t").alias("_tmax"),

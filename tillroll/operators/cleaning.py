@@ -168,6 +168,15 @@ def _cap(col: str, prefix: str) -> Column:
     return F.when(low > F.col(f"{prefix}_upper"), F.col(f"{prefix}_p95")).otherwise(low)
 
 
+def _value_counts(df: DataFrame, col: str) -> DataFrame:
+    """Distinct values of ``col`` with their row counts (null is a value here)."""
+    return df.groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _hist_percentile(v: Column, probs, n: Column) -> Column:
+    return F.percentile(v, probs, n)
+
+
 def transaction_stages(raw: DataFrame) -> TransactionStages:
     lines = raw.select(*POS_LINE_COLUMNS)
     # Every statistic below (and the audit counts) reads the deduplicated lines. Materialise them
@@ -177,12 +186,16 @@ def transaction_stages(raw: DataFrame) -> TransactionStages:
     dense = drop_sparse_rows(deduped, POS_LINE_COLUMNS)
     parsed = dense.withColumn("transaction_date", parse_sale_time("transaction_date"))
 
-    # Round 1, one pass: latest sale time and the medians used for filling. Quantity and price
-    # take few distinct values (set by the catalogue and its price points, not by the number of
-    # lines), so Spark's exact ``percentile`` (a value -> count map per task) is bounded here.
-    round1 = parsed.agg(F.max("transaction_date").alias("_latest"),
-                        F.percentile("quantity", 0.5).alias("_med_q"),
-                        F.percentile("unit_price", 0.5).alias("_med_p"))
+    # All statistics come from two small histograms (distinct value -> count) of quantity and
+    # price. Their size is set by the catalogue's price points and pack sizes, not by the number
+    # of lines, so the medians, fences, 5th/95th percentiles and the capped price range are
+    # exact and computed without another pass over the lines.
+    hq = materialize(_value_counts(dense, "quantity"))
+    hp = materialize(_value_counts(dense, "unit_price"))
+    latest = parsed.agg(F.max("transaction_date").alias("_latest"))
+    med_q = hq.where(F.col("v").isNotNull()).agg(_hist_percentile(F.col("v"), F.lit(0.5), F.col("n")).alias("_med_q"))
+    med_p = hp.where(F.col("v").isNotNull()).agg(_hist_percentile(F.col("v"), F.lit(0.5), F.col("n")).alias("_med_p"))
+    round1 = with_scalars(with_scalars(latest, med_q), med_p)
     filled = with_scalars(parsed, round1).select(
         "transaction_id",
         F.coalesce("transaction_date", "_latest").alias("transaction_date"),
@@ -192,10 +205,13 @@ def transaction_stages(raw: DataFrame) -> TransactionStages:
         "store_location", "is_holiday",
     )
 
-    # Round 2: interquartile fences of the filled columns; below the lower fence -> P5, above the upper -> P95.
+    # Round 2 on the histograms: missing values become the median, then interquartile fences.
     probs = F.array(*[F.lit(p) for p in FENCE_PROBS])
-    fences = filled.agg(F.percentile("quantity", probs).alias("_q"), F.percentile("unit_price", probs).alias("_p"))
-    fences = fences.select(*_fence_columns("q"), *_fence_columns("p"))
+    hq_f = with_scalars(hq, med_q).select(F.coalesce("v", "_med_q").alias("v"), "n")
+    hp_f = with_scalars(hp, med_p).select(F.coalesce("v", "_med_p").alias("v"), "n")
+    fq = hq_f.agg(_hist_percentile(F.col("v"), probs, F.col("n")).alias("_q"))
+    fp = hp_f.agg(_hist_percentile(F.col("v"), probs, F.col("n")).alias("_p"))
+    fences = with_scalars(fq, fp).select(*_fence_columns("q"), *_fence_columns("p"))
     capped = with_scalars(filled, fences).select(
         "transaction_id", "transaction_date", "customer_id", "product_id",
         _cap("quantity", "q").alias("quantity"),
@@ -203,8 +219,9 @@ def transaction_stages(raw: DataFrame) -> TransactionStages:
         "store_location", "is_holiday",
     )
 
-    # Round 3: min-max range of the capped price.
-    price_range = capped.agg(F.min("unit_price").alias("_pmin"), F.max("unit_price").alias("_pmax"))
+    # Round 3 on the price histogram: range of the capped price.
+    price_range = with_scalars(hp_f.where(F.col("v").isNotNull()), fences).agg(
+        F.min(_cap("v", "p")).alias("_pmin"), F.max(_cap("v", "p")).alias("_pmax"))
     span = F.col("_pmax") - F.col("_pmin")
     cleaned = with_scalars(capped, price_range).select(
         "transaction_id", "transaction_date", "customer_id", "product_id",
