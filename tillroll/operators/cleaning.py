@@ -205,7 +205,7 @@ def transaction_stages(raw: DataFrame) -> TransactionStages:
         "store_location", "is_holiday",
     )
 
-    # Round 2 on the histograms: missing values become the median, then interquartile fences.
+    # Second pass, on the histograms: missing values become the median, then interquartile fences.
     probs = F.array(*[F.lit(p) for p in FENCE_PROBS])
     hq_f = with_scalars(hq, med_q).select(F.coalesce("v", "_med_q").alias("v"), "n")
     hp_f = with_scalars(hp, med_p).select(F.coalesce("v", "_med_p").alias("v"), "n")
@@ -219,7 +219,7 @@ def transaction_stages(raw: DataFrame) -> TransactionStages:
         "store_location", "is_holiday",
     )
 
-    # Round 3 on the price histogram: range of the capped price.
+    # Third pass, on the price histogram: range of the capped price.
     price_range = with_scalars(hp_f.where(F.col("v").isNotNull()), fences).agg(
         F.min(_cap("v", "p")).alias("_pmin"), F.max(_cap("v", "p")).alias("_pmax"))
     span = F.col("_pmax") - F.col("_pmin")

@@ -4,7 +4,7 @@
 * ``build_feature_tables`` -- cleaned tables -> sales fact and customer, product, stock features.
 * ``publish_query_tables`` -- replace the four query tables analysts read, switching atomically.
 * ``export_query_results`` -- run the fifteen business queries, save each, return a manifest.
-* ``validate_raw_tables``  -- check raw tables against their contracts and save a text report.
+* ``validate_raw_tables``  -- check raw tables against their expected schemas and save a text report.
 
 Every job writes with overwrite semantics, so a rerun replaces its earlier outputs, and
 returns its row counts by reading back what was written (lazy, no rows on the driver).
@@ -92,7 +92,7 @@ def publish_query_tables(spark: SparkSession, raw_dir: str, warehouse_dir: str,
     Each table is written to a new version folder; the catalog view of that name is then
     replaced in one metadata operation, so a reader sees the old or the new version, never a
     mix. The fact is partitioned by sale year-month for partition pruning. Keys are declared
-    by the contracts only; nothing enforces them.
+    by the table schemas only; nothing enforces them.
     """
     d = RetailData(spark, raw_dir)
     version = uuid.uuid4().hex
