@@ -77,3 +77,16 @@ def test_rank_desc_matches_min_rank(spark):
     got = rank_desc(spark.createDataFrame(pdf), "m", "r").toPandas().set_index("id").sort_index()
     exp = pdf.m.rank(method="min", ascending=False).astype(int)
     assert (got.r.to_numpy() == exp.to_numpy()).all()
+
+
+def test_bucketed_path_matches_small_path(spark, monkeypatch):
+    import tillroll.functions.stats as st
+    pdf = _values(7, 2500)
+    df = spark.createDataFrame(pdf)
+    probs = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+    small = {r.g: r for r in st.exact_percentiles(df, "v", probs, by=["g"]).collect()}
+    monkeypatch.setattr(st, "SMALL_DISTINCT", 0)
+    bucketed = {r.g: r for r in st.exact_percentiles(df, "v", probs, by=["g"]).collect()}
+    for g in small:
+        for k in probs:
+            assert small[g][k] == pytest.approx(bucketed[g][k], rel=1e-12)
