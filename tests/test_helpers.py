@@ -90,3 +90,14 @@ def test_bucketed_path_matches_small_path(spark, monkeypatch):
     for g in small:
         for k in probs:
             assert small[g][k] == pytest.approx(bucketed[g][k], rel=1e-12)
+
+
+def test_sliced_and_single_window_scans_agree(spark, monkeypatch):
+    import tillroll.functions.ordering as od
+    pdf = _values(8, 1500).reset_index().rename(columns={"index": "id"})
+    df = spark.createDataFrame(pdf).repartition(6)
+    order = [F.col("v").desc(), F.col("id").asc()]
+    small = od.with_running_sums(df, order, {"cum": "v"}, position="p").toPandas().set_index("id").sort_index()
+    monkeypatch.setattr(od, "SMALL_ORDERED", 0)
+    sliced = od.with_running_sums(df, order, {"cum": "v"}, position="p").toPandas().set_index("id").sort_index()
+    assert (small.p == sliced.p).all() and np.allclose(small.cum, sliced.cum)

@@ -16,6 +16,10 @@ a two-pass parallel scan:
 The sequence number ``monotonically_increasing_id()`` over the checkpointed,
 sorted partitions increases along the global order, so it doubles as a
 globally ordered tie-free key.
+
+The input is first written to the shared folder and counted; a table of at
+most ``SMALL_ORDERED`` rows is laid out as one slice by a plain window instead
+(bounded by that checked size), which saves the range sampling and sort jobs.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ from pyspark.sql import functions as F
 
 PART = "_part"
 SEQ = "_seq"
+# Up to this many rows an ordered scan runs as one window over the (materialised) table.
+SMALL_ORDERED = 1_000_000
 
 
 def checkpoint_ready(df: DataFrame) -> None:
@@ -75,6 +81,12 @@ def ordered_slices(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     result to be deterministic.
     """
     checkpoint_ready(df)
+    df = materialize(df)
+    # Size check: a table of at most SMALL_ORDERED rows is ordered in one slice by a plain window,
+    # whose single task is bounded by the checked count; larger ones take the sliced scan.
+    if df.count() <= SMALL_ORDERED:
+        seq = (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint")
+        return df.select("*", F.lit(0).alias(PART), seq.alias(SEQ))
     # Persist first so that writing the checkpoint reuses the sorted partitions instead of
     # recomputing them; the copy in the checkpoint folder then replaces the cached one.
     sorted_parts = df.repartitionByRange(*order).sortWithinPartitions(*order).persist(StorageLevel.MEMORY_AND_DISK)
