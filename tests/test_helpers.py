@@ -46,8 +46,17 @@ def test_box_stats_whiskers(spark):
         assert got[g].outliers == int(((sub.v < lo) | (sub.v > hi)).sum())
 
 
+@pytest.fixture(params=["single_window", "sliced"])
+def scan_mode(request, monkeypatch):
+    """Run ordered-scan tests both as one window and as the sliced scan used for large tables."""
+    import tillroll.functions.ordering as od
+    if request.param == "sliced":
+        monkeypatch.setattr(od, "SMALL_ORDERED", 0)
+    return request.param
+
+
 @pytest.mark.parametrize("parts", [1, 7])
-def test_positions_and_running_sums_match_pandas(spark, parts):
+def test_positions_and_running_sums_match_pandas(spark, parts, scan_mode):
     pdf = _values(4, 2000).reset_index().rename(columns={"index": "id"})
     df = spark.createDataFrame(pdf).repartition(parts)
     order = [F.col("v").desc(), F.col("id").asc()]
@@ -61,7 +70,7 @@ def test_positions_and_running_sums_match_pandas(spark, parts):
     assert np.allclose(run.cum, exp.cum.loc[run.index]) and (run.p2 == exp.pos.loc[run.index]).all()
 
 
-def test_forward_fill_matches_pandas(spark):
+def test_forward_fill_matches_pandas(spark, scan_mode):
     rng = np.random.default_rng(5)
     n = 1500
     pdf = pd.DataFrame({"k": np.arange(n), "x": np.where(rng.random(n) < 0.6, np.nan, rng.integers(0, 100, n))})
@@ -72,7 +81,7 @@ def test_forward_fill_matches_pandas(spark):
     assert np.allclose(got.f.to_numpy(dtype=float), pdf.x.ffill().to_numpy(), equal_nan=True)
 
 
-def test_rank_desc_matches_min_rank(spark):
+def test_rank_desc_matches_min_rank(spark, scan_mode):
     pdf = pd.DataFrame({"id": range(400), "m": np.random.default_rng(6).integers(0, 20, 400)})
     got = rank_desc(spark.createDataFrame(pdf), "m", "r").toPandas().set_index("id").sort_index()
     exp = pdf.m.rank(method="min", ascending=False).astype(int)
