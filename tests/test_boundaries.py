@@ -266,3 +266,20 @@ def test_measures_by_gender_and_store(spark, data_dir):
     assert sum(r.total_revenue for r in by_store) == pytest.approx(
         d.lines.where(F.col("store_location").isNotNull()).agg(F.sum("sales_amount")).collect()[0][0])
     assert lines > 0
+
+
+def test_cleaning_building_blocks(spark):
+    df = spark.createDataFrame([(1.0, "2025-01-02 00:00:00", " a\t"), (2.0, None, "B "), (None, "2025-03-01 00:00:00", None)],
+                               "q double, d string, s string")
+    filled = C.impute_median(df, "q").collect()
+    assert sorted(r.q for r in filled) == [1.0, 1.5, 2.0]
+    dates = C.fill_missing_dates(C.parse_timestamps(df, "d"), "d").collect()
+    assert {r.d for r in dates} == {dt.datetime(2025, 1, 2), dt.datetime(2025, 3, 1)}
+    text = C.standardize_text(df, strip_capitalize=("s",)).collect()
+    assert [r.s for r in text] == ["A", "B", None]
+    norm = C.minmax_normalize(spark.createDataFrame([(5.0,), (5.0,)], "p double"), "p", "n").collect()
+    assert [r.n for r in norm] == [0.0, 0.0]
+    capped = sorted(r.v for r in C.cap_outliers_iqr(
+        spark.createDataFrame([(float(v),) for v in list(range(1, 11)) + [100]], "v double"), "v").collect())
+    assert capped[0] == 1.0 and capped[-1] == pytest.approx(55.0)
+    assert C.impute_constant(spark.createDataFrame([(None,)], "g string"), {"g": "Unknown"}).collect()[0].g == "Unknown"

@@ -45,6 +45,71 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+# --------------------------------------------------------------------------- building blocks
+
+def impute_median(df: DataFrame, col: str) -> DataFrame:
+    """Fill nulls of ``col`` with the interpolated median of its non-null values (whole column)."""
+    med = exact_percentiles(df, col, {"_median": 0.5}, bounded=True)
+    return with_scalars(df, med).withColumn(col, F.coalesce(F.col(col), F.col("_median"))).drop("_median")
+
+
+def impute_constant(df: DataFrame, values: dict) -> DataFrame:
+    """Fill nulls of each column with the given constant."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in values.items()})
+
+
+def parse_timestamps(df: DataFrame, col: str) -> DataFrame:
+    """Parse ``yyyy-MM-dd HH:mm:ss`` text to TIMESTAMP_NTZ; other text becomes null."""
+    return df.withColumn(col, parse_sale_time(col))
+
+
+def coerce_numeric(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Read text columns as plain numbers of the given type; anything else becomes null.
+    Integral types truncate toward zero through double."""
+    out = {}
+    for c, t in types.items():
+        v = parse_plain_number(c) if dict(df.dtypes)[c] == "string" else F.col(c)
+        out[c] = v.cast(t)
+    return df.withColumns(out)
+
+
+def fill_missing_dates(df: DataFrame, col: str) -> DataFrame:
+    """Every null ``col`` becomes the latest non-null value of the column."""
+    latest = df.agg(F.max(col).alias("_latest"))
+    return with_scalars(df, latest).withColumn(col, F.coalesce(F.col(col), F.col("_latest"))).drop("_latest")
+
+
+def cap_outliers_iqr(df: DataFrame, col: str) -> DataFrame:
+    """Below Q1 - 1.5 IQR becomes P5, then above Q3 + 1.5 IQR becomes P95; other values untouched."""
+    arr = F.percentile(F.col(col), F.array(*[F.lit(p) for p in FENCE_PROBS])).alias("_c")
+    fences = df.agg(arr).select(*_fence_columns("c"))
+    return with_scalars(df, fences).withColumn(col, _cap(col, "c")).drop(
+        *[f"c_{k}" for k in ("q1", "q3", "p05", "p95", "lower", "upper")])
+
+
+def minmax_normalize(df: DataFrame, col: str, out: str) -> DataFrame:
+    """(x - min) / (max - min) into ``out``; 0.0 for a constant column."""
+    rng = df.agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
+    span = F.col("_hi") - F.col("_lo")
+    return with_scalars(df, rng).withColumn(
+        out, F.when(span > 0, (F.col(col) - F.col("_lo")) / span).when(span == 0, F.lit(0.0))).drop("_lo", "_hi")
+
+
+def standardize_text(df: DataFrame, strip: tuple[str, ...] = (), strip_lower: tuple[str, ...] = (),
+                     strip_capitalize: tuple[str, ...] = ()) -> DataFrame:
+    """Strip surrounding white space; optionally lower-case, or capitalise the first character
+    and lower-case the rest. Nulls stay null."""
+    cols = {c: strip_space(c) for c in strip}
+    cols.update({c: F.lower(strip_space(c)) for c in strip_lower})
+    cols.update({c: capitalize_first(strip_space(c)) for c in strip_capitalize})
+    return df.withColumns(cols)
+
+
+def force_non_negative(df: DataFrame) -> DataFrame:
+    """Quantity becomes its absolute value truncated to a whole number; price its absolute value."""
+    return df.withColumns({"quantity": F.abs("quantity").cast("bigint"), "unit_price": F.abs("unit_price")})
+
+
 # --------------------------------------------------------------------------- customers
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_name", "email", "gender", "age", "store_location", "registration_date"]
@@ -105,13 +170,8 @@ def clean_products(raw: DataFrame) -> DataFrame:
     """Product catalogue: drop repeated rows, strip names, read prices as plain numbers
     (currency signs, decimal commas and tokens such as 'N/A' become null)."""
     d = dedup_rows(raw.select(*PRODUCT_COLUMNS))
-    return d.select(
-        "product_id",
-        strip_space("product_name").alias("product_name"),
-        "category",
-        parse_plain_number("cost_price").alias("cost_price"),
-        parse_plain_number("retail_price").alias("retail_price"),
-    )
+    d = standardize_text(d, strip=("product_name",))
+    return coerce_numeric(d, {"cost_price": "double", "retail_price": "double"}).select(*PRODUCT_COLUMNS)
 
 
 # --------------------------------------------------------------------------- inventory
@@ -124,13 +184,10 @@ def clean_inventory(raw: DataFrame) -> DataFrame:
     """Stock snapshot: drop repeated rows, fill missing stock figures with zero; the
     inventory cost passes through unchanged."""
     d = dedup_rows(raw.select(*INVENTORY_COLUMNS))
-    return d.select(
-        "product_id",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ("current_stock", "reorder_level", "safety_stock", "lead_time_days")],
-        F.coalesce(F.col("avg_daily_sales"), F.lit(0.0)).alias("avg_daily_sales"),
-        "cost_price",
-    )
+    filled = impute_constant(d, {"current_stock": 0, "reorder_level": 0, "safety_stock": 0, "lead_time_days": 0,
+                                 "avg_daily_sales": 0.0})
+    return coerce_numeric(filled, {"current_stock": "bigint", "reorder_level": "bigint", "safety_stock": "bigint",
+                                   "lead_time_days": "bigint"}).select(*INVENTORY_COLUMNS)
 
 
 # --------------------------------------------------------------------------- transactions
@@ -184,7 +241,7 @@ def transaction_stages(raw: DataFrame) -> TransactionStages:
     # shuffled once per statistic.
     deduped = materialize(dedup_rows(lines))
     dense = drop_sparse_rows(deduped, POS_LINE_COLUMNS)
-    parsed = dense.withColumn("transaction_date", parse_sale_time("transaction_date"))
+    parsed = parse_timestamps(dense, "transaction_date")
 
     # All statistics come from two small histograms (distinct value -> count) of quantity and
     # price. Their size is set by the catalogue's price points and pack sizes, not by the number
@@ -223,15 +280,13 @@ def transaction_stages(raw: DataFrame) -> TransactionStages:
     price_range = with_scalars(hp_f.where(F.col("v").isNotNull()), fences).agg(
         F.min(_cap("v", "p")).alias("_pmin"), F.max(_cap("v", "p")).alias("_pmax"))
     span = F.col("_pmax") - F.col("_pmin")
-    cleaned = with_scalars(capped, price_range).select(
-        "transaction_id", "transaction_date", "customer_id", "product_id",
-        F.abs("quantity").cast("bigint").alias("quantity"),
-        F.abs("unit_price").alias("unit_price"),
-        strip_space("store_location").alias("store_location"),
-        capitalize_first(strip_space("is_holiday")).alias("is_holiday"),
-        F.when(span > 0, (F.col("unit_price") - F.col("_pmin")) / span)
-         .when(span == 0, F.lit(0.0)).alias("normalized_unit_price"),
-    )
+    normalised = with_scalars(capped, price_range).withColumn(
+        "normalized_unit_price",
+        F.when(span > 0, (F.col("unit_price") - F.col("_pmin")) / span).when(span == 0, F.lit(0.0)))
+    cleaned = force_non_negative(standardize_text(normalised, strip=("store_location",),
+                                                  strip_capitalize=("is_holiday",))).select(
+        "transaction_id", "transaction_date", "customer_id", "product_id", "quantity", "unit_price",
+        "store_location", "is_holiday", "normalized_unit_price")
     return TransactionStages(raw, deduped, dense, parsed, round1, filled, fences, capped, price_range, cleaned)
 
 

@@ -165,3 +165,18 @@ def validate_raw_tables(spark: SparkSession, raw_dir: str, report_dir: str) -> D
     text.coalesce(1).write.mode("overwrite").text(os.path.join(report_dir, "schema_validation_report"))
     return report
 
+
+
+def cleaning_pipeline(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
+    """Raw extracts to cleaned tables and quality log (see ``clean_raw_tables``)."""
+    return clean_raw_tables(spark, raw_dir, out_dir)
+
+
+def feature_pipeline(spark: SparkSession, clean_dir: str, out_dir: str) -> DataFrame:
+    """Cleaned tables to the sales fact and feature tables (see ``build_feature_tables``)."""
+    return build_feature_tables(spark, clean_dir, out_dir)
+
+
+def publish_tables(spark: SparkSession, raw_dir: str, warehouse_dir: str, database: str = "default") -> DataFrame:
+    """Replace the query tables (see ``publish_query_tables``)."""
+    return publish_query_tables(spark, raw_dir, warehouse_dir, database)
