@@ -35,3 +35,20 @@ def with_slots(rows: DataFrame, group: str, key: str, name: str, chunks: int = 6
     inside = F.row_number().over(Window.partitionBy(group, "_chunk").orderBy(key))
     return (rows.withColumn("_inside", inside).join(before, [group, "_chunk"])
             .withColumn(name, F.col("_before") + F.col("_inside") - 1).drop("_chunk", "_before", "_inside"))
+
+
+def join_hot(left: DataFrame, right: DataFrame, on: str, spread: str, how: str = "inner", salts: int = 32) -> DataFrame:
+    """Join rows to the one row that ``right`` has for their key, with each key's rows dealt over ``salts`` tasks."""
+    copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+    return left.withColumn("_salt", bucket_of(salts, F.col(spread))).join(copies, [on, "_salt"], how).drop("_salt")
+
+
+def in_blocks(rows: DataFrame, group: str, key: str, most: int) -> DataFrame:
+    """Deal groups of over ``most`` rows into blocks, and send each row to all pairs of its block with another.
+
+    So any two rows of a group meet in some ``meeting``, and none gathers many more than 2 * ``most``."""
+    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / most).alias("_blocks"))
+    rows = join_hot(rows, sizes, group, key).withColumn("_mine", bucket_of(F.col("_blocks"), F.col(key), F.lit("block")))
+    return (rows.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
+            .withColumn("meeting", F.xxhash64(group, F.least("_mine", "_other"), F.greatest("_mine", "_other")))
+            .drop("_blocks", "_mine", "_other"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_dedup, html_text, mixing, packing, quality, sharding, token_counts
+from tillroll.llm import exact_dedup, html_text, language_model, mixing, near_dedup, packing, quality, sharding, token_counts
 from tillroll.llm.common import read_table
 
 
@@ -56,3 +56,13 @@ def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words and unigram tokens every document has."""
     pieces = token_counts.ranked_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return token_counts.count_tokens(read_table(spark, base_dir, "documents"), pieces)
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their three-word shingles, and which one stays."""
+    return near_dedup.near_copies(read_table(spark, base_dir, "documents"), words=3, percent=85)
+
+
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely a language model of the corpus finds each document."""
+    return language_model.score_texts(read_table(spark, base_dir, "documents"))
