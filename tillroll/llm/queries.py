@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_dedup, html_text, language_model, mixing, near_dedup, packing, quality, sharding, token_counts
+from tillroll.llm import exact_dedup, html_text, language_model, mixing, near_dedup, packing, quality, repeats, sharding, token_counts
 from tillroll.llm.common import read_table
 
 
@@ -66,3 +66,9 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely a language model of the corpus finds each document."""
     return language_model.score_texts(read_table(spark, base_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes or more that occur earlier."""
+    return repeats.remove_repeats(read_table(spark, base_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
