@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.schemas import POS_LINE_COLUMNS
+from tillroll.sources.schemas import POS_LINE_COLUMNS
 
 # Buckets out of 1000 (by hash of the line) and the defect each one receives.
 DEFECT_BUCKETS = {

@@ -241,7 +241,7 @@ def test_backward_fill(spark):
 
 def test_cleaner_removes_planted_defects(spark, data_dir):
     import os
-    from tillroll.operators.defects import inject_defects
+    from .defects import inject_defects
     from tillroll.plans.data import RetailData
     clean = RetailData(spark, os.path.join(data_dir, "sf0.001")).transactions
     dirty = inject_defects(clean)

@@ -46,17 +46,8 @@ def test_box_stats_whiskers(spark):
         assert got[g].outliers == int(((sub.v < lo) | (sub.v > hi)).sum())
 
 
-@pytest.fixture(params=["single_window", "sliced"])
-def scan_mode(request, monkeypatch):
-    """Run ordered-scan tests both as one window and as the sliced scan used for large tables."""
-    import tillroll.functions.ordering as od
-    if request.param == "sliced":
-        monkeypatch.setattr(od, "SMALL_ORDERED", 0)
-    return request.param
-
-
 @pytest.mark.parametrize("parts", [1, 7])
-def test_positions_and_running_sums_match_pandas(spark, parts, scan_mode):
+def test_positions_and_running_sums_match_pandas(spark, parts):
     pdf = _values(4, 2000).reset_index().rename(columns={"index": "id"})
     df = spark.createDataFrame(pdf).repartition(parts)
     order = [F.col("v").desc(), F.col("id").asc()]
@@ -70,7 +61,7 @@ def test_positions_and_running_sums_match_pandas(spark, parts, scan_mode):
     assert np.allclose(run.cum, exp.cum.loc[run.index]) and (run.p2 == exp.pos.loc[run.index]).all()
 
 
-def test_forward_fill_matches_pandas(spark, scan_mode):
+def test_forward_fill_matches_pandas(spark):
     rng = np.random.default_rng(5)
     n = 1500
     pdf = pd.DataFrame({"k": np.arange(n), "x": np.where(rng.random(n) < 0.6, np.nan, rng.integers(0, 100, n))})
@@ -81,32 +72,16 @@ def test_forward_fill_matches_pandas(spark, scan_mode):
     assert np.allclose(got.f.to_numpy(dtype=float), pdf.x.ffill().to_numpy(), equal_nan=True)
 
 
-def test_rank_desc_matches_min_rank(spark, scan_mode):
+def test_rank_desc_matches_min_rank(spark):
     pdf = pd.DataFrame({"id": range(400), "m": np.random.default_rng(6).integers(0, 20, 400)})
     got = rank_desc(spark.createDataFrame(pdf), "m", "r").toPandas().set_index("id").sort_index()
     exp = pdf.m.rank(method="min", ascending=False).astype(int)
     assert (got.r.to_numpy() == exp.to_numpy()).all()
 
 
-def test_bucketed_path_matches_small_path(spark, monkeypatch):
-    import tillroll.functions.stats as st
+def test_percentiles_match_numpy(spark):
     pdf = _values(7, 2500)
-    df = spark.createDataFrame(pdf)
-    probs = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-    small = {r.g: r for r in st.exact_percentiles(df, "v", probs, by=["g"]).collect()}
-    monkeypatch.setattr(st, "SMALL_DISTINCT", 0)
-    bucketed = {r.g: r for r in st.exact_percentiles(df, "v", probs, by=["g"]).collect()}
-    for g in small:
-        for k in probs:
-            assert small[g][k] == pytest.approx(bucketed[g][k], rel=1e-12)
-
-
-def test_sliced_and_single_window_scans_agree(spark, monkeypatch):
-    import tillroll.functions.ordering as od
-    pdf = _values(8, 1500).reset_index().rename(columns={"index": "id"})
-    df = spark.createDataFrame(pdf).repartition(6)
-    order = [F.col("v").desc(), F.col("id").asc()]
-    small = od.with_running_sums(df, order, {"cum": "v"}, position="p").toPandas().set_index("id").sort_index()
-    monkeypatch.setattr(od, "SMALL_ORDERED", 0)
-    sliced = od.with_running_sums(df, order, {"cum": "v"}, position="p").toPandas().set_index("id").sort_index()
-    assert (small.p == sliced.p).all() and np.allclose(small.cum, sliced.cum)
+    got = {r.g: r for r in exact_percentiles(spark.createDataFrame(pdf), "v", {"p10": 0.1, "p50": 0.5, "p90": 0.9},
+                                             by=["g"]).collect()}
+    for g, sub in pdf.groupby("g"):
+        assert [got[g].p10, got[g].p50, got[g].p90] == pytest.approx(np.percentile(sub.v, [10, 50, 90]).tolist(), rel=1e-12)

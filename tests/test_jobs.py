@@ -38,10 +38,23 @@ def test_feature_tables_from_cleaned(spark, data_dir, scratch):
 
 def test_publish_switches_views(spark, data_dir, scratch):
     base = os.path.join(data_dir, "sf0.001")
+    spark.sql("CREATE DATABASE IF NOT EXISTS shop_test")
+    path = os.path.join(scratch, "old")
+    spark.range(3).write.parquet(path)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS shop_test.customers USING parquet LOCATION '{path}'")
     first = dict(J.publish_query_tables(spark, base, scratch, database="shop_test").collect())
     second = dict(J.publish_query_tables(spark, base, scratch, database="shop_test").collect())
     assert first == second and spark.table("shop_test.transactions").count() == first["transactions"]
-    assert "sale_year_month" in spark.table("shop_test.transactions").columns
+    assert spark.table("shop_test.customers").count() == first["customers"]
+    assert len(spark.table("shop_test.transactions").columns) == 21
+
+
+def test_export_records_errors_without_a_message(spark, data_dir, scratch, monkeypatch):
+    def fail(data):
+        raise RuntimeError
+    monkeypatch.setattr(J, "BUSINESS_QUERIES", [("broken", fail), J.BUSINESS_QUERIES[4]])
+    rows = J.export_query_results(spark, RetailData(spark, os.path.join(data_dir, "sf0.001")), scratch).collect()
+    assert [r.error for r in rows] == ["RuntimeError", None]
 
 
 def test_export_records_failures_and_continues(spark, data_dir, scratch):

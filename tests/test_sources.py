@@ -8,7 +8,8 @@ import os
 import pytest
 
 from tillroll.sources.catalogue import append_missing_products
-from tillroll.sources.files import read_json_records, read_pos_csv
+from tillroll.functions.columns import parse_day, parse_sale_time
+from tillroll.sources.files import read_json_columns, read_json_records, read_pos_csv
 
 
 def test_csv_tokens_spaces_and_bad_numbers(spark, scratch):
@@ -72,3 +73,21 @@ def test_load_file_by_extension(spark, scratch):
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in inv.collect())
     with pytest.raises(ValueError):
         load_file(spark, os.path.join(scratch, "inventory.xlsx"), "inventory")
+
+
+def test_json_documents_are_read_strictly(spark, scratch):
+    def put(name, text):
+        with open(f"{scratch}/{name}", "w") as f:
+            f.write(text)
+        return f"{scratch}/{name}"
+    good = put("a.json", '[{"product_id": "p1", "cost_price": 1.50}, {"product_id": "p1"}]')
+    assert [(r.product_id, r.cost_price) for r in read_json_records(spark, good).collect()] == [("p1", "1.50"), ("p1", None)]
+    with pytest.raises(Exception, match="Extra data"):
+        read_json_records(spark, put("b.json", '[{"product_id": "p1"}] xx{')).collect()
+    columns = put("c.json", '{"product_id": {"0": "p1", "1": "p2"}, "cost_price": {"1": 2}}')
+    assert [(r.product_id, r.cost_price) for r in read_json_columns(spark, columns).collect()] == [("p1", None), ("p2", "2")]
+
+
+def test_a_date_followed_by_a_newline_is_no_date(spark):
+    row = spark.sql("SELECT '2025-01-02\\n' d, '2025-01-02 03:04:05\\n' t")
+    assert row.select(parse_day("d"), parse_sale_time("t")).first() == (None, None)

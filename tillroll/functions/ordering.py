@@ -16,27 +16,17 @@ a two-pass parallel scan:
 The sequence number ``monotonically_increasing_id()`` over the checkpointed,
 sorted partitions increases along the global order, so it doubles as a
 globally ordered tie-free key.
-
-The input is first written to the shared folder and counted; a table of at
-most ``SMALL_ORDERED`` rows is laid out as one slice by a plain window instead
-(bounded by that checked size), which saves the range sampling and sort jobs.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PART = "_part"
 SEQ = "_seq"
-# Up to this many rows an ordered scan runs as one window over the (materialised) table.
-SMALL_ORDERED = 1_000_000
 
 
 def checkpoint_ready(df: DataFrame) -> None:
@@ -51,26 +41,16 @@ def checkpoint_ready(df: DataFrame) -> None:
         spark.sparkContext.setCheckpointDir(directory)
 
 
-def shared_folder(spark) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (set on the context if needed)."""
-    directory = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not directory:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate tables")
-    return directory
-
-
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared checkpoint folder and continue from it.
+    """Write ``df`` to the session's checkpoint folder once and continue from there.
 
     Used at grain boundaries (deduplicated lines, per customer, per product) where a result is
-    read more than once: the input is processed once, later reads are columnar and pruned, and
-    the lineage is cut, so a lost executor does not send the job back to the raw feed. One job
-    writes the table (an RDD checkpoint would compute its input twice).
+    read more than once; the lineage is cut, so a lost executor does not send the job back to the
+    raw feed. Spark deletes the files when no DataFrame needs them any more, if the session has
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` set to true.
     """
-    spark = df.sparkSession
-    path = os.path.join(shared_folder(spark), "tillroll-tables", uuid.uuid4().hex)
-    df.write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+    checkpoint_ready(df)
+    return df.checkpoint()
 
 
 def ordered_slices(df: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -80,18 +60,8 @@ def ordered_slices(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     ``order`` must be a total order (add key columns as tie-breakers) for the
     result to be deterministic.
     """
-    checkpoint_ready(df)
-    df = materialize(df)
-    # Size check: a table of at most SMALL_ORDERED rows is ordered in one slice by a plain window,
-    # whose single task is bounded by the checked count; larger ones take the sliced scan.
-    if df.count() <= SMALL_ORDERED:
-        seq = (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint")
-        return df.select("*", F.lit(0).alias(PART), seq.alias(SEQ))
-    # Persist first so that writing the checkpoint reuses the sorted partitions instead of
-    # recomputing them; the copy in the checkpoint folder then replaces the cached one.
-    sorted_parts = df.repartitionByRange(*order).sortWithinPartitions(*order).persist(StorageLevel.MEMORY_AND_DISK)
-    laid_out = sorted_parts.checkpoint(eager=True)
-    sorted_parts.unpersist()
+    # Range bounds come from a first pass over the rows, so those are stored before.
+    laid_out = materialize(materialize(df).repartitionByRange(*order).sortWithinPartitions(*order))
     return laid_out.select(
         "*", F.spark_partition_id().alias(PART), F.monotonically_increasing_id().alias(SEQ)
     )

@@ -13,11 +13,6 @@ one task (which Spark's ``percentile`` aggregate does with its value map):
 3. find the buckets that hold the target ranks from the cumulative bucket
    counts, and sort only those buckets' distinct values.
 
-Step 1 is written to the shared folder; its row count is then checked, and when
-there are at most ``SMALL_DISTINCT`` distinct values the percentiles are taken
-directly from the (value, count) table with Spark's ``percentile`` and a
-frequency column, which is exact and bounded by the checked size.
-
 Interpolation follows the usual linear rule: with ``n`` values sorted
 ascending and ``h = (n - 1) * p``, the percentile is
 ``x[floor(h)] + (h - floor(h)) * (x[ceil(h)] - x[floor(h)])``.
@@ -33,9 +28,6 @@ from pyspark.sql import functions as F
 from .ordering import materialize
 
 DEFAULT_BUCKETS = 4096
-# Up to this many distinct (group, value) pairs, percentiles are taken in one aggregation over the
-# value counts; beyond it, the bucketed selection keeps every task's share bounded.
-SMALL_DISTINCT = 2_000_000
 
 
 def _join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
@@ -72,13 +64,6 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: dict[str, float
     # The distinct values with their counts are read several times below; write them once so
     # the input is computed once and the plan stays small.
     counts = materialize(vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    # Size check: when there are few distinct values, one percentile aggregation over the
-    # (value, count) table is exact and its per-task map is bounded by that checked count.
-    if counts.count() <= SMALL_DISTINCT:
-        names = list(probs)
-        arr = F.percentile(F.col("_v"), F.array(*[F.lit(float(probs[k])) for k in names]), F.col("_c"))
-        q = counts.groupBy(*by).agg(arr.alias("_qs"))
-        return q.select(*by, *[F.col("_qs")[i].alias(k) for i, k in enumerate(names)])
     t = F.signum("_v") * F.log1p(F.abs("_v"))
     counts = counts.withColumn("_t", t)
     span = counts.groupBy(*by).agg(F.min("_t").alias("_tmin"), F.max("_t").alias("_tmax"),

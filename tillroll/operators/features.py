@@ -132,11 +132,6 @@ def enriched_sales(lines: DataFrame, cust_f: DataFrame) -> DataFrame:
         *SALES_LINE_COLUMNS, "customer_segment")
 
 
-def enriched_transactions(lines: DataFrame, cust_f: DataFrame) -> DataFrame:
-    """The 21-column sales fact (same as ``enriched_sales``)."""
-    return enriched_sales(lines, cust_f)
-
-
 def sales_period_days(lines: DataFrame) -> DataFrame:
     """Whole days from the first to the last sale, at least 1 (one row, ``_period``)."""
     return lines.agg(F.greatest(
@@ -250,11 +245,6 @@ def public_product_features(pf: DataFrame) -> DataFrame:
     return pf.select(*PRODUCT_FEATURE_COLUMNS)
 
 
-def engineered_products(clean_products: DataFrame, clean_inventory: DataFrame, lines: DataFrame) -> DataFrame:
-    """The catalogue with its six product metrics (same rows as ``product_features``)."""
-    return public_product_features(product_features(clean_products, clean_inventory, lines))
-
-
 def days_to_stockout(stock: str = "current_stock", daily: str = "avg_daily_sales"):
     """Stock over daily sales; 999 without positive daily sales."""
     return F.when(F.col(daily) > 0, F.col(stock) / F.col(daily)).otherwise(F.lit(NO_DEMAND_DAYS))

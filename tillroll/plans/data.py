@@ -17,6 +17,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.ordering import materialize
 from ..operators import cleaning, features
 from ..sources.tables import read_raw
 
@@ -74,9 +75,14 @@ class RetailData:
         """Sales lines without the customer segment (same rows as ``sales``)."""
         return features.sales_lines(self.transactions, self.products)
 
+    @cached_property
+    def customer_metrics(self) -> DataFrame:
+        """Customer figures without the value segment, which needs percentiles over all of them."""
+        return materialize(features.customer_metrics(self.customers, self.lines))
+
     @cached_property
     def customer_features(self) -> DataFrame:
-        return features.customer_features(self.customers, self.lines)
+        return features.customer_segments(self.customer_metrics)
 
     @cached_property
     def sales(self) -> DataFrame:

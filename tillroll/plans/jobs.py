@@ -91,21 +91,21 @@ def publish_query_tables(spark: SparkSession, raw_dir: str, warehouse_dir: str,
 
     Each table is written to a new version folder; the catalog view of that name is then
     replaced in one metadata operation, so a reader sees the old or the new version, never a
-    mix. The fact is partitioned by sale year-month for partition pruning. Keys are declared
-    by the table schemas only; nothing enforces them.
+    mix. A table that has the name is dropped first. Keys are declared by the table schemas only;
+    nothing enforces them.
     """
     d = RetailData(spark, raw_dir)
     version = uuid.uuid4().hex
-    sources = {"customers": d.customers, "products": d.products, "inventory": d.inventory}
+    sources = {"customers": d.customers, "products": d.products, "inventory": d.inventory, "transactions": d.sales}
     paths = {}
     for name, df in sources.items():
         paths[name] = os.path.join(warehouse_dir, name, f"v={version}")
         write_table(df, paths[name])
-    fact = d.sales.withColumn("sale_year_month", F.date_format("transaction_date", "yyyy-MM"))
-    paths["transactions"] = os.path.join(warehouse_dir, "transactions", f"v={version}")
-    write_table(fact, paths["transactions"], partition_by=["sale_year_month"])
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, path in paths.items():
+        full = f"{database}.{name}"
+        if spark.catalog.tableExists(full) and spark.catalog.getTable(full).tableType != "VIEW":
+            spark.sql(f"DROP TABLE {full}")
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{path}`")
     parts = [spark.table(f"{database}.{n}").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
              .select(F.lit(n).alias("table_name"), "rows") for n in paths]
@@ -147,7 +147,7 @@ def export_query_results(spark: SparkSession, data: RetailData, out_dir: str) ->
             n = spark.read.parquet(path).count()
             rows.append((i, title, n, None))
         except Exception as exc:  # recorded in the manifest; the remaining queries still run
-            rows.append((i, title, None, str(exc).splitlines()[0][:1000]))
+            rows.append((i, title, None, str(exc) or type(exc).__name__))
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     mpath = os.path.join(out_dir, "manifest")
     write_table(manifest.coalesce(1), mpath)
@@ -165,18 +165,3 @@ def validate_raw_tables(spark: SparkSession, raw_dir: str, report_dir: str) -> D
     text.coalesce(1).write.mode("overwrite").text(os.path.join(report_dir, "schema_validation_report"))
     return report
 
-
-
-def cleaning_pipeline(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
-    """Raw extracts to cleaned tables and quality log (see ``clean_raw_tables``)."""
-    return clean_raw_tables(spark, raw_dir, out_dir)
-
-
-def feature_pipeline(spark: SparkSession, clean_dir: str, out_dir: str) -> DataFrame:
-    """Cleaned tables to the sales fact and feature tables (see ``build_feature_tables``)."""
-    return build_feature_tables(spark, clean_dir, out_dir)
-
-
-def publish_tables(spark: SparkSession, raw_dir: str, warehouse_dir: str, database: str = "default") -> DataFrame:
-    """Replace the query tables (see ``publish_query_tables``)."""
-    return publish_query_tables(spark, raw_dir, warehouse_dir, database)

@@ -61,7 +61,7 @@ def inventory_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repeat_purchase_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FE.repeat_purchase_rate(_d(spark, base_dir).customer_features)
+    return FE.repeat_purchase_rate(_d(spark, base_dir).customer_metrics)
 
 
 def cumulative_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -229,7 +229,7 @@ def inventory_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def executive_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     d = _d(spark, base_dir)
-    return R.executive_kpis(d.lines, d.customer_features)
+    return R.executive_kpis(d.lines, d.customers)
 
 
 # statistics and insights -----------------------------------------------------
@@ -268,11 +268,11 @@ def dead_stock(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_frequency_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
-    return N.customer_frequency_ranking(_d(spark, base_dir).customer_features)
+    return N.customer_frequency_ranking(_d(spark, base_dir).customer_metrics)
 
 
 def top_clv_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return N.top_clv_customers(_d(spark, base_dir).customer_features)
+    return N.top_clv_customers(_d(spark, base_dir).customer_metrics)
 
 
 def store_revenue_share(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -285,7 +285,7 @@ def daily_transaction_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lapsed_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     d = _d(spark, base_dir)
-    return N.lapsed_customers(d.lines, d.customer_features)
+    return N.lapsed_customers(d.lines, d.customer_metrics)
 
 
 def segment_profit_share(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -320,6 +320,11 @@ def measures_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.measures_by_category(d.lines, d.customers, d.inventory_features, d.products)
 
 
+def measures_by_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _d(spark, base_dir)
+    return M.measures_by_dimension(d.sales, d.customers, d.inventory_features, d.products)
+
+
 # approximate aggregates ------------------------------------------------------
 def approx_unique_customers_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.approx_unique_customers_by_store(_d(spark, base_dir).lines)
@@ -330,7 +335,7 @@ def approx_line_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def approx_customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return X.approx_customer_segments(_d(spark, base_dir).customer_features)
+    return X.approx_customer_segments(_d(spark, base_dir).customer_metrics)
 
 
 # validation and data quality -------------------------------------------------
@@ -401,20 +406,22 @@ def export_query_results(spark: SparkSession, base_dir: str) -> DataFrame:
 # streaming over the point-of-sale feed ---------------------------------------
 def ingest_pos_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     run = J.job_folder(spark, "ingest")
-    return S.ingest_pos_feed(spark, base_dir, f"{run}/lines", f"{run}/checkpoint",
-                             file_glob="pos_transactions.parquet")
+    return S.ingest_pos_feed(spark, f"{base_dir}/pos_transactions.parquet", f"{run}/lines", f"{run}/checkpoint")
 
 
 def stream_store_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     run = J.job_folder(spark, "store_daily")
-    return S.stream_store_daily_revenue(spark, base_dir, f"{run}/totals", f"{run}/checkpoint",
-                                        file_glob="pos_transactions.parquet")
+    return S.stream_store_daily_revenue(spark, f"{base_dir}/pos_transactions.parquet", f"{run}/totals", f"{run}/checkpoint")
 
 
 def stream_feed_quality_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     run = J.job_folder(spark, "feed_quality")
-    return S.stream_feed_quality_monitor(spark, base_dir, f"{run}/state", f"{run}/checkpoint",
-                                         file_glob="pos_transactions.parquet")
+    return S.stream_feed_quality_monitor(spark, f"{base_dir}/pos_transactions.parquet", f"{run}/state", f"{run}/checkpoint")
+
+
+def stream_late_lines_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = J.job_folder(spark, "late_lines")
+    return S.stream_late_lines_by_store(spark, f"{base_dir}/pos_transactions.parquet", f"{run}/counts", f"{run}/checkpoint")
 
 
 # further analyses ------------------------------------------------------------
