@@ -102,7 +102,8 @@ def shared_pieces(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.D
 
 def repeated_pieces(rows: list[tuple[int, int, bytes]], length: int) -> list[tuple[int, int, int]]:
     """Spans (doc_id, start, end) of the pieces' bytes that lie in a string with an earlier start."""
-    rows.sort(key=lambda r: r[:2])
+    # A piece dealt to several meetings may come more than once.
+    rows = sorted(set(rows))
     first: dict[bytes, tuple[int, int]] = {}
     spans = []
     for doc_id, start, piece in rows:
