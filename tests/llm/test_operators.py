@@ -39,7 +39,6 @@ def test_exact_copies(docs, texts, digest):
 
 def test_near_copies(docs, texts):
     def shingles(t):
-        w = (t or "").split(" ") if t != " \n " else []
         w = re.findall(r"[^\x20\x09-\x0D]+", t or "")
         return {tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2))} if w else set()
     sets = [shingles(t) for t in texts]
