@@ -101,8 +101,8 @@ def test_language_model(docs, texts):
         assert rows[i].base_score == pytest.approx(base) and rows[i].score < 0
     # The chances of all words and of an unknown one add up to one in every context.
     draw = np.random.default_rng(1)
-    ids, words, context = np.arange(1), np.arange(1, 6, dtype="u8"), draw.integers(0, 3, 50).astype("u2")
-    dishes = language_model.Dishes(0, [[ids, np.zeros(1, "u1"), words, np.full(5, 10), context, np.zeros(50, "i8")]], 0)
+    words, context = np.arange(1, 6, dtype="u8"), draw.integers(0, 3, 50).astype("u2")
+    dishes = language_model.Dishes(0, [[np.ones(1, "u4"), words, np.full(5, 10), context, np.zeros(50, "i8")]], 0)
     served = dishes.served()
     t = language_model.Totals(np.bincount(dishes.context, dishes.tables, 1024), np.bincount(dishes.context, dishes.count, 1024),
                               dishes.root_tables.sum(), served.sum(), 5.0, 0.6, 0.4)
