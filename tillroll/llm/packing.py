@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -25,6 +26,8 @@ class WordEncoder:
     Right for tokenizers whose tokens never span white space and which drop it."""
 
     def __init__(self, path: str) -> None:
+        # Each task has one core; threads of its own would only contend with other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
@@ -35,7 +38,7 @@ class WordEncoder:
         lines = str.maketrans(WHITE_SPACE, " " * len(WHITE_SPACE))
         split = [[w for w in t.translate(lines).split(" ") if w] for t in texts]
         new = list({w for words in split for w in words if w not in self.known})
-        for w, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[w] = np.array(e.ids, "<u4").tobytes()
         for words in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
