@@ -111,6 +111,13 @@ def test_language_model(docs, texts):
     assert known + unknown == pytest.approx(1)
 
 
+def test_language_model_scores_rows_with_one_id_apart(spark):
+    rows = [(None, "a b"), (1, "a b"), (1, "a b c"), (1, None)]
+    got = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in got) == [(0, 3), (1, 1), (1, 3), (1, 4)]
+    assert [r.n_tokens for r in got if r.doc_id is None] == [3]
+
+
 def test_packing_holds_every_token_once(docs, texts):
     whole = Tokenizer.from_file(TOKENIZER)
     pieces = packing.pack_documents(docs, TOKENIZER, length=256).toPandas()
