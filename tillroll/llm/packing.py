@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -12,42 +14,74 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.common import WHITE_SPACE, bucket_of
+from tillroll.llm.common import bucket_of
 
-#: Distinct words whose ids a task keeps; beyond that it starts anew.
-REMEMBERED_WORDS = 400_000
+#: Distinct words whose ids a Python process keeps; beyond that it starts anew.
+REMEMBERED_WORDS = 600_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
+#: Marks that may end a word and are tokens of their own there.
+END_MARKS = b".,;:!?%&$#*-)"
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of each word.
 
-    Right for tokenizers whose tokens never span white space and which drop it."""
+    Right for tokenizers that lower-case, drop white space, and never join letters with the marks after them."""
 
     def __init__(self, path: str) -> None:
         # Each task has one core; threads of its own would only contend with other tasks.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+
+    def learn(self, words: set[bytes]) -> None:
+        """Remember the ids of new words.
+
+        Plain letters go straight to the vocabulary's merges; all else takes the tokenizer's full way."""
+        merge, known, whole = self.tokenizer.model.tokenize, self.known, []
+        for w in words:
+            stem = w.rstrip(END_MARKS)
+            if not stem.isalpha():  # of bytes: ASCII letters alone
+                whole.append(w)
+                continue
+            ids = known.get(low := stem.lower())
+            if ids is None:
+                ids = known[low] = array("I", [t.id for t in merge(low.decode())]).tobytes()
+            if marks := w[len(stem):]:
+                if marks not in known:
+                    known[marks] = self.whole_way([marks])[0]
+                ids += known[marks]
+            known[w] = ids
+        known.update(zip(whole, self.whole_way(whole)))
+
+    def whole_way(self, words: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
 
     def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, as little-endian unsigned 32-bit numbers."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        lines = str.maketrans(WHITE_SPACE, " " * len(WHITE_SPACE))
-        split = [[w for w in t.translate(lines).split(" ") if w] for t in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[w] = np.array(e.ids, "<u4").tobytes()
+        # Splitting bytes, unlike strings, leaves white space beyond ASCII in the words.
+        split = [t.encode().split() for t in texts]
+        self.learn(set().union(*split).difference(self.known))
         for words in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python process, which serves one task after the other."""
+    return WordEncoder(path)
+
+
 def cut_documents(docs: DataFrame, tokenizer_file: str, length: int, end_id: int) -> DataFrame:
     """Cut each document's ids, with ``end_id`` after them, into full sequences and one remainder."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = WordEncoder(tokenizer_file)
+        encode = word_encoder(tokenizer_file)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part, out = batch.iloc[at:at + 256], []
