@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 #: The mark that stands before each word in the vocabulary's pieces.
 WORD_START = "▁"
 #: Trie nodes that a task keeps; beyond that it starts anew.
-NODES = 400_000
+NODES = 800_000
 
 
 def ranked_pieces(model_file: str) -> dict[str, float]:
@@ -32,33 +32,40 @@ class PrefixTrie:
     the one with fewer tokens counts. A character outside the vocabulary costs its UTF-8 bytes."""
 
     def __init__(self, pieces: dict[str, float]) -> None:
-        self.pieces = pieces
-        self.longest = max(map(len, pieces), default=1)
+        # Every ending of a piece, with the piece's score if it is one: reading a word backwards stops
+        # at the first ending that no piece has.
+        self.endings: dict[str, float | None] = {p[i:]: None for p in pieces for i in range(1, len(p))} | pieces
         self.byte_score = min(pieces.values(), default=0.0) - 1
         self.clear()
 
     def clear(self) -> None:
-        self.next: dict[tuple[int, str], int] = {}
+        self.next: dict[int, int] = {}
         self.score, self.tokens = [0.0], [0]
 
     def count(self, word: str) -> int:
         """The number of tokens of a word."""
-        path, node = [0], 0
+        path, node, following, endings, scores, tokens = [0], 0, self.next, self.endings, self.score, self.tokens
         for end, letter in enumerate(word, 1):
-            child = self.next.get((node, letter))
+            step = node << 21 | ord(letter)
+            child = following.get(step)
             if child is None:
                 n = len(letter.encode("utf-8", "surrogatepass"))
-                best = (self.score[node] + n * self.byte_score, -self.tokens[node] - n)
-                for start in range(max(0, end - self.longest), end):
-                    s = self.pieces.get(word[start:end])
+                best, fewest = scores[node] + n * self.byte_score, tokens[node] + n
+                for start in range(end - 1, -1, -1):
+                    piece = word[start:end]
+                    if piece not in endings:
+                        break
+                    s = endings[piece]
                     if s is not None:
-                        best = max(best, (self.score[path[start]] + s, -self.tokens[path[start]] - 1))
-                child = self.next[node, letter] = len(self.score)
-                self.score.append(best[0])
-                self.tokens.append(-best[1])
+                        s += scores[path[start]]
+                        if s > best or s == best and tokens[path[start]] + 1 < fewest:
+                            best, fewest = s, tokens[path[start]] + 1
+                child = following[step] = len(scores)
+                scores.append(best)
+                tokens.append(fewest)
             node = child
             path.append(node)
-        return self.tokens[node]
+        return tokens[node]
 
 
 def count_tokens(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
