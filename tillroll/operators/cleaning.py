@@ -205,6 +205,8 @@ class TransactionStages:
     capped: DataFrame
     price_range: DataFrame
     cleaned: DataFrame
+    #: The cleaned lines whose sale time was read from the feed, not filled in.
+    dated: DataFrame
 
 
 FENCE_PROBS = [0.25, 0.75, 0.05, 0.95]
@@ -256,6 +258,7 @@ def transaction_stages(raw: DataFrame) -> TransactionStages:
     filled = with_scalars(parsed, round1).select(
         "transaction_id",
         F.coalesce("transaction_date", "_latest").alias("transaction_date"),
+        F.col("transaction_date").isNotNull().alias("_dated"),
         "customer_id", "product_id",
         F.coalesce(F.col("quantity"), F.col("_med_q")).alias("quantity"),
         F.coalesce(F.col("unit_price"), F.col("_med_p")).alias("unit_price"),
@@ -270,7 +273,7 @@ def transaction_stages(raw: DataFrame) -> TransactionStages:
     fp = hp_f.agg(_hist_percentile(F.col("v"), probs, F.col("n")).alias("_p"))
     fences = with_scalars(fq, fp).select(*_fence_columns("q"), *_fence_columns("p"))
     capped = with_scalars(filled, fences).select(
-        "transaction_id", "transaction_date", "customer_id", "product_id",
+        "transaction_id", "transaction_date", "_dated", "customer_id", "product_id",
         _cap("quantity", "q").alias("quantity"),
         _cap("unit_price", "p").alias("unit_price"),
         "store_location", "is_holiday",
@@ -283,11 +286,12 @@ def transaction_stages(raw: DataFrame) -> TransactionStages:
     normalised = with_scalars(capped, price_range).withColumn(
         "normalized_unit_price",
         F.when(span > 0, (F.col("unit_price") - F.col("_pmin")) / span).when(span == 0, F.lit(0.0)))
-    cleaned = force_non_negative(standardize_text(normalised, strip=("store_location",),
-                                                  strip_capitalize=("is_holiday",))).select(
-        "transaction_id", "transaction_date", "customer_id", "product_id", "quantity", "unit_price",
-        "store_location", "is_holiday", "normalized_unit_price")
-    return TransactionStages(raw, deduped, dense, parsed, round1, filled, fences, capped, price_range, cleaned)
+    done = force_non_negative(standardize_text(normalised, strip=("store_location",),
+                                               strip_capitalize=("is_holiday",)))
+    columns = ["transaction_id", "transaction_date", "customer_id", "product_id", "quantity", "unit_price",
+               "store_location", "is_holiday", "normalized_unit_price"]
+    return TransactionStages(raw, deduped, dense, parsed, round1, filled, fences, capped, price_range,
+                             done.select(columns), done.where("_dated").select(columns))
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:

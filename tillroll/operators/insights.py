@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import div_or_null, pct
@@ -169,6 +169,26 @@ def discount_erosion(sales: DataFrame, products: DataFrame) -> DataFrame:
                     erosion.alias("erosion_points"))
 
 
+def category_margin_trend(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category and month: the margin earned, the margin at list price, and the points between them.
+
+    Margins are ratios of sums. Lines without a list price, a cost or a category are left out."""
+    listed = products.select("product_id", "retail_price", F.col("cost_price").alias("_cat_cost"),
+                             F.col("category").alias("_cat")).dropna()
+    s = sales.select("product_id", "transaction_date", "quantity", "sales_amount", "cogs").join(listed, "product_id")
+    g = s.where(F.col("transaction_date").isNotNull()).groupBy(
+        F.col("_cat").alias("category"), F.date_format("transaction_date", "yyyy-MM").alias("month")).agg(
+        F.sum(F.col("quantity") * F.col("retail_price")).alias("_list"),
+        F.sum("sales_amount").alias("realised_revenue"), F.sum("cogs").alias("_cost"))
+
+    def margin(revenue: str) -> Column:
+        return div_or_null((F.col(revenue) - F.col("_cost")) * 100.0, F.col(revenue))
+
+    return g.select("category", "month", "realised_revenue", margin("_list").alias("list_margin_pct"),
+                    margin("realised_revenue").alias("realised_margin_pct"),
+                    F.round(margin("_list") - margin("realised_revenue"), 6).alias("erosion_points"))
+
+
 def quarterly_growth(sales: DataFrame) -> DataFrame:
     """Revenue per calendar quarter and the change on the immediately preceding quarter."""
     g = (sales.groupBy(F.trunc(F.to_date("transaction_date"), "quarter").alias("quarter_start"))

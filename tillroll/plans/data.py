@@ -69,6 +69,11 @@ class RetailData:
             return self._cleaned["transactions"]
         return self.transaction_stages.cleaned
 
+    @cached_property
+    def dated_transactions(self) -> DataFrame:
+        """Cleaned lines whose sale time was read from the feed. Filled times all fall on the last day."""
+        return self.transaction_stages.dated
+
     # features -------------------------------------------------------------
     @cached_property
     def lines(self) -> DataFrame:

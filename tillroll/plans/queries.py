@@ -15,6 +15,7 @@ from ..operators import approximate as X
 from ..operators import features as FE
 from ..operators import insights as N
 from ..operators import measures as M
+from ..operators import planning as PL
 from ..operators import quality as QL
 from ..operators import reports as R
 from ..streaming import feed as S
@@ -431,3 +432,32 @@ def basket_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def holiday_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
     return N.holiday_uplift(_d(spark, base_dir).lines)
+
+
+def category_margin_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _d(spark, base_dir)
+    return N.category_margin_trend(d.lines, d.products)
+
+
+# planning --------------------------------------------------------------------
+def stock_cover_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _d(spark, base_dir)
+    return PL.stock_cover_forecast(d.dated_transactions, d.inventory)
+
+
+def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PL.demand_forecast(_d(spark, base_dir).dated_transactions)
+
+
+def missed_refills(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _d(spark, base_dir)
+    return PL.missed_refills(d.dated_transactions, d.customers)
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _d(spark, base_dir)
+    return PL.cohort_retention(d.dated_transactions, d.customers)
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PL.products_bought_together(_d(spark, base_dir).transactions)
