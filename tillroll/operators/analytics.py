@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import div_or_null, round2
-from ..functions.ordering import rank_desc, small_rank_desc, with_position
+from ..functions.ordering import materialize, rank_desc, small_rank_desc, with_position
 from .cleaning import with_scalars
 
 TOP_PRODUCTS = 10
@@ -116,9 +116,11 @@ def high_profit_products(sales: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
         F.sum("profit").alias("total_profit"),
         F.avg("profit_margin").alias("avg_profit_margin"),
         F.sum("quantity").cast("bigint").alias("units_sold"),
+        F.sum("profit_margin").alias("_margins"), F.count("profit_margin").alias("_n"),
     )
-    overall = sales.agg(F.avg("profit_margin").alias("_overall"))
-    kept = with_scalars(g, overall).where(F.col("avg_profit_margin") > F.col("_overall")).drop("_overall")
+    overall = g.agg(F.try_divide(F.sum("_margins"), F.sum("_n")).alias("_overall"))
+    kept = with_scalars(g, overall).where(F.col("avg_profit_margin") > F.col("_overall")).drop(
+        "_overall", "_margins", "_n")
     return kept.orderBy(F.col("total_profit").desc_nulls_last(), F.col("product_name").asc_nulls_last(),
                         F.col("category").asc_nulls_last()).limit(k)
 
@@ -157,6 +159,7 @@ def product_demand_ranking(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("purchase_frequency"),
         F.sum("sales_amount").alias("total_revenue"),
     )
+    g = materialize(g)
     total = g.agg(F.sum("purchase_frequency").alias("_lines"))
     g = with_scalars(g, total).withColumn(
         "demand_percentage", round2(div_or_null(F.col("purchase_frequency") * 100.0, F.col("_lines"))))

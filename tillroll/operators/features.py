@@ -277,7 +277,7 @@ def repeat_purchase_rate(cust_f: DataFrame) -> DataFrame:
 
 def cumulative_revenue(lines: DataFrame) -> DataFrame:
     """Running share of revenue over sold products, highest revenue first (ties by id)."""
-    pm = product_metrics(lines).select("product_id", "product_revenue")
+    pm = materialize(product_metrics(lines).select("product_id", "product_revenue"))
     total = pm.agg(F.sum("product_revenue").alias("_total"))
     run = with_running_sums(pm, [F.col("product_revenue").desc_nulls_last(), F.col("product_id").asc_nulls_last()],
                             {"_cum": "product_revenue"}, position="position")

@@ -8,7 +8,7 @@ the distributed helpers in ``functions``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import div_or_null, pct, safe_div, sale_month
@@ -71,8 +71,8 @@ def top_products_by_contribution(product_features: DataFrame, k: int = 10) -> Da
                                     F.col("inventory_turnover").desc_nulls_last()).limit(k)
 
 
-def _category_totals(sales: DataFrame, value) -> DataFrame:
-    return sales.where(F.col("category").isNotNull()).groupBy("category").agg(value)
+def _category_totals(sales: DataFrame, *values: Column) -> DataFrame:
+    return sales.where(F.col("category").isNotNull()).groupBy("category").agg(*values)
 
 
 def top_categories_with_other(sales: DataFrame, k: int = 8) -> DataFrame:
@@ -205,13 +205,12 @@ def turnover_band(ratio):
 
 def category_turnover_cogs(sales: DataFrame, inventory: DataFrame, products: DataFrame) -> DataFrame:
     """Category cost of goods sold over stock value at catalogue cost, each stock row once."""
-    s = _category_totals(sales, F.sum("sales_amount").alias("category_revenue"))
-    c = _category_totals(sales, F.sum("cogs").alias("category_cogs"))
+    s = _category_totals(sales, F.sum("sales_amount").alias("category_revenue"), F.sum("cogs").alias("category_cogs"))
     stock = (inventory.select("product_id", "current_stock")
              .join(products.select("product_id", "category", "cost_price"), "product_id", "inner")
              .where(F.col("category").isNotNull())
              .groupBy("category").agg(F.sum(F.col("current_stock") * F.col("cost_price")).alias("stock_value")))
-    g = s.join(c, "category").join(stock, "category", "inner")
+    g = s.join(stock, "category", "inner")
     ratio = div_or_null(F.col("category_cogs"), F.col("stock_value"))
     g = g.withColumn("turnover_ratio", ratio)
     return g.withColumn("band", turnover_band(F.col("turnover_ratio"))).orderBy(
