@@ -130,6 +130,14 @@ def test_packing_holds_every_token_once(docs, texts):
         assert s.offset.tolist() == [0, *s.length.cumsum().tolist()[:-1]] and s.length.sum() <= 256
 
 
+def test_words_encode_like_whole_texts():
+    encode = packing.WordEncoder(TOKENIZER)
+    texts = ["it's DON'T re-do a_b foo<|endoftext|> x é .,;: -- abc.'s K.. ab1. 12.5 z a-) b'. c.'d", "", " \x1f a\x85b Ünïted). ",
+             "Words words. WORDS... words"]
+    for text, ids in zip(texts, encode(texts)):
+        assert ids.tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_first_fit_decreasing():
     bins, offsets = packing.first_fit_decreasing(np.array([3, 6, 5, 4, 2]), 10)
     assert bins.tolist() == [1, 0, 1, 0, 1] and offsets.tolist() == [5, 0, 0, 6, 8]
