@@ -191,6 +191,21 @@ def test_main_text(spark):
     assert got == {i: "Title & more\nFirst line bold.\nSecond é" for i in range(5)} | {10: "", 11: "", 12: "Alone", 13: ""}
 
 
+def extracted(spark, pages):
+    rows = [(i, "http://h.example/1", page) for i, page in enumerate(pages)]
+    found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_few_pages_do_not_speak_for_their_host(spark):
+    # Made-up pages: many plain ones and one that is only a heading; then two templates.
+    plain = "<body><h1>Title</h1><p>An article of several words."
+    assert extracted(spark, [plain] * 30 + ["<body><h1>Alone</h1>"]) == ["Title\nAn article of several words."] * 30 + ["Alone"]
+    first = "<div class=post><p>The text of the first template.</div>"
+    second = "<div class=post><p>Short.</div><div class=story><p>The far longer text of the second template.</div>"
+    assert "far longer text" in extracted(spark, [first] * 30 + [second])[-1]
+
+
 def test_kept_digest_is_of_the_remaining_bytes(docs):
     row = repeats.remove_repeats(docs).where("doc_id = 0").select("text", F.sha2("text", 256).alias("sha")).first()
     assert row.sha == hashlib.sha256(bytes(row.text)).hexdigest()

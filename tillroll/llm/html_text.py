@@ -117,6 +117,15 @@ def read_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     return reader.blocks
 
 
+def unlinked(blocks: list[tuple[tuple[str, ...], str, int]]) -> int:
+    """Characters that aren't links."""
+    return sum(max(0, len(text) - linked) for _, text, linked in blocks)
+
+
+def below(blocks: list[tuple[tuple[str, ...], str, int]], path: tuple[str, ...]) -> list[tuple[tuple[str, ...], str, int]]:
+    return [b for b in blocks if b[0][:len(path)] == path]
+
+
 def best_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> str:
     """The path of the container that most likely holds the main text; empty for the whole page.
 
@@ -141,13 +150,19 @@ def votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def main_text(html: str, winners: list[str]) -> str:
-    """The text below the first winning path that the page has text in, else below its own best one."""
+    """The text below the first winning path that holds most of the page's unlinked text, else below its own best one.
+
+    Where the whole page wins, the host has no common container, so the page's own best one is taken."""
     blocks = read_blocks(html)
-    for path in [*winners, best_container(blocks)]:
-        want = tuple(path.split("/")) if path else ()
-        if found := [text for at, text, _ in blocks if at[:len(want)] == want]:
-            return "\n".join(found)
-    return ""
+    whole = unlinked(blocks)
+    for path in winners:
+        if not path:
+            break
+        found = below(blocks, tuple(path.split("/")))
+        if 2 * unlinked(found) > whole:
+            return "\n".join(text for _, text, _ in found)
+    own = best_container(blocks)
+    return "\n".join(text for _, text, _ in below(blocks, tuple(own.split("/")) if own else ()))
 
 
 def extract_main_text(pages: DataFrame, least_share: float = 0.05, salts: int = 32) -> DataFrame:
@@ -156,7 +171,8 @@ def extract_main_text(pages: DataFrame, least_share: float = 0.05, salts: int =
     First each page scores its containers and votes for one, named by the tags and classes on the way
     to it with digits left out. Votes are counted per host; paths with ``least_share`` of them win, the
     most voted first (so at most 1 / ``least_share`` paths a host). Then each page is read again below
-    the first winning path that it has text in. That corrects pages that would mislead on their own.
+    the first winning path that holds most of its unlinked text, or else below its own best container.
+    That corrects pages that would mislead on their own.
 
     Returns page_id, url and text: one line for each block, with white space in it turned into single
     blanks and character references decoded. Pages without main text, empty and null pages have an
@@ -167,7 +183,7 @@ def extract_main_text(pages: DataFrame, least_share: float = 0.05, salts: int =
                         bucket_of(salts, "page_id").alias("salt"))
     counted = (rows.where("host != ''").select("host", "html").mapInPandas(votes, "host string, path string, votes long")
                .groupBy("host", "path").agg(F.sum("votes").alias("votes")))
-    counted = counted.where("path != ''").withColumn("all", F.sum("votes").over(Window.partitionBy("host")))
+    counted = counted.withColumn("all", F.sum("votes").over(Window.partitionBy("host")))
     winners = (counted.where(F.col("votes") >= least_share * F.col("all")).groupBy("host")
                .agg(F.sort_array(F.collect_list(F.struct((-F.col("votes")).alias("n"), "path")))["path"].alias("winners")))
     # Each host's few paths are copied for every salt, so that a large host is read by many tasks.
