@@ -206,6 +206,19 @@ def test_few_pages_do_not_speak_for_their_host(spark):
     assert "far longer text" in extracted(spark, [first] * 30 + [second])[-1]
 
 
+@pytest.mark.parametrize("page", [
+    "<div id=page class=no-sidebar>{}<div id=comments><p>Nice post, thanks a lot to all of you</div></div>",
+    "<body><form action=/>{}<input name=q></form>",
+    "<div class=has-comments><form><div class=ad>Buy this</div>{}</form></div>",
+    "<article>{}</article><form><label>Your name</label></form>"])
+def test_named_wrappers_and_sections_stay(page):
+    # Made-up pages.
+    text = ("<h1>Title</h1><p>An article of several words.</p><h2 id=related-work>Related work</h2><p>None so far."
+            "<div class=post><section id=social-history><p>Lived by the sea.</section></div>")
+    assert html_text.main_text(page.format(text), []) == (
+        "Title\nAn article of several words.\nRelated work\nNone so far.\nLived by the sea.")
+
+
 def test_kept_digest_is_of_the_remaining_bytes(docs):
     row = repeats.remove_repeats(docs).where("doc_id = 0").select("text", F.sha2("text", 256).alias("sha")).first()
     assert row.sha == hashlib.sha256(bytes(row.text)).hexdigest()

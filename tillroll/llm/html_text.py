@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -18,9 +19,9 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
                    "small span strike strong sub sup time tt u var".split())
 #: Elements that never hold main text.
 DROPPED_TAGS = frozenset("head title script style noscript template iframe object svg canvas audio video nav footer "
-                         "aside form button select textarea dialog menu".split())
+                         "aside button select textarea dialog menu".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar "
-                          "toolbar form".split())
+                          "toolbar".split())
 #: Words in a class or id that mark menus, notices, adverts, comments and the like.
 DROPPED_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation "
@@ -28,23 +29,46 @@ DROPPED_WORDS = frozenset(
     "share sharing social comment comments commentlist respond reply replies disqus cookie cookies consent gdpr "
     "notice notices popup modal overlay newsletter subscribe subscription signup login pagination pager toolbar "
     "skip".split())
-#: Words in a class or id that mark the main text.
-MAIN_WORDS = frozenset("article content entry main post story".split())
+COMMENT_WORDS = frozenset("comment comments commentlist respond reply replies disqus".split())
+#: Words in a class or id that mark the main text; comments often stand inside content and main, too.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+MAIN_WORDS = ARTICLE_WORDS | {"content", "main"}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: A new element ends an open one of these kinds, unless a fence stands between them.
 ENDED_BY = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
             "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"}),
             "option": ({"option"}, {"select"}), "body": ({"head"}, set())}
 
 
+def words_in(names: str) -> set[str]:
+    return set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
+
+
+@dataclass
+class Suspect:
+    """A form, or an element whose class or id speaks against it, with what it holds outside of other suspects."""
+
+    outer: int  # the suspect around it, or -1
+    sure: bool  # no other word is in its class and id
+    unlinked: int = 0
+    main: bool = False  # holds a main heading or a container named as main text
+
+
 class PageReader(HTMLParser):
-    """Reads a page into blocks: the path of containers around each, its text and its link characters."""
+    """Reads a page into blocks: the path of containers around each, its text and its link characters.
+
+    Suspects are dropped, but for those whose numbers are in ``wrappers``."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.wrappers = wrappers
+        self.suspects: list[Suspect] = []
         self.open: list[tuple[str, str, bool]] = []
+        #: For each open element that is dropped, the number of the suspect that its text counts for, or -1.
+        self.dropped: list[int] = []
         self.blocks: list[tuple[tuple[str, ...], str, int]] = []
         self.text: list[str] = []
-        self.dropped = self.linked = self.in_link = 0
+        self.linked = self.in_link = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -54,7 +78,8 @@ class PageReader(HTMLParser):
 
     def pop_to(self, at: int) -> None:
         self.end_block()
-        self.dropped -= sum(drop for _, _, drop in self.open[at:])
+        if n := sum(drop for _, _, drop in self.open[at:]):
+            del self.dropped[-n:]
         del self.open[at:]
 
     def end_open(self, ends: set[str], fences: set[str]) -> None:
@@ -64,6 +89,30 @@ class PageReader(HTMLParser):
             if self.open[at][0] in fences:
                 return None
 
+    def speaks_against(self, tag: str, has: dict[str, str | None]) -> bool:
+        """Whether a class or id with one of ``DROPPED_WORDS`` is about the element, not a link target named by its heading."""
+        if tag in ("body", "html", "article", "main"):
+            return False
+        if tag != "section" and tag not in HEADINGS or not DROPPED_WORDS.isdisjoint(words_in(has.get("class") or "")):
+            return True
+        around = {word for _, label, _ in self.open for word in label.split(".")}
+        if not ARTICLE_WORDS.isdisjoint(around):
+            return False
+        return words_in(has.get("id") or "") <= COMMENT_WORDS or tag == "section" and MAIN_WORDS.isdisjoint(around)
+
+    def drop(self, never: bool, suspect: bool, words: set[str]) -> bool:
+        """Note a new element, and tell whether it is dropped."""
+        count_for = self.dropped[-1] if self.dropped else -1
+        if suspect and not never:
+            number = len(self.suspects)
+            self.suspects.append(Suspect(count_for, bool(words) and words <= DROPPED_WORDS))
+            if number in self.wrappers:
+                return False
+            self.dropped.append(-1 if self.dropped and count_for < 0 else number)
+        elif never:
+            self.dropped.append(-1)
+        return never or suspect
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.text.append(" ")
@@ -73,14 +122,14 @@ class PageReader(HTMLParser):
             return
         has = dict(attrs)
         names = f"{has.get('class') or ''} {has.get('id') or ''}"
-        words = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())) if names != " " else set()
-        drop = (tag in DROPPED_TAGS or has.get("role") in DROPPED_ROLES or "hidden" in has
-                or bool(words & DROPPED_WORDS) and tag not in ("body", "html", "article", "main")
-                or tag == "header" and not any(t == "article" for t, _, _ in self.open))
+        words = words_in(names) if names != " " else set()
+        never = (tag in DROPPED_TAGS or has.get("role") in DROPPED_ROLES or "hidden" in has
+                 or tag == "header" and not any(t == "article" for t, _, _ in self.open))
+        suspect = (tag == "form" or has.get("role") == "form"
+                   or not words.isdisjoint(DROPPED_WORDS) and self.speaks_against(tag, has))
         if tag in INLINE:
-            if drop:
+            if self.drop(never, suspect, words):
                 self.open.append((tag, "", True))
-                self.dropped += 1
             return
         self.end_block()
         if self.open and self.open[-1][0] == "p":
@@ -88,8 +137,9 @@ class PageReader(HTMLParser):
         if tag in ENDED_BY:
             self.end_open(*ENDED_BY[tag])
         label = "" if tag in ("html", "body", "p") else ".".join([tag, *sorted(words)])
-        self.open.append((tag, label, drop))
-        self.dropped += drop
+        self.open.append((tag, label, self.drop(never, suspect, words)))
+        if self.dropped and self.dropped[-1] >= 0 and not suspect and (tag == "h1" or not MAIN_WORDS.isdisjoint({tag, *words})):
+            self.suspects[self.dropped[-1]].main = True
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -97,7 +147,7 @@ class PageReader(HTMLParser):
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
                 if tag in INLINE:
-                    self.dropped -= 1
+                    del self.dropped[sum(drop for _, _, drop in self.open[:at])]
                     del self.open[at]
                 else:
                     self.pop_to(at)
@@ -107,14 +157,8 @@ class PageReader(HTMLParser):
         if not self.dropped:
             self.text.append(data)
             self.linked += len(data) * self.in_link
-
-
-def read_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
-    reader = PageReader()
-    reader.feed(html)
-    reader.close()
-    reader.end_block()
-    return reader.blocks
+        elif self.dropped[-1] >= 0 and not self.in_link:
+            self.suspects[self.dropped[-1]].unlinked += len(" ".join(data.split()))
 
 
 def unlinked(blocks: list[tuple[tuple[str, ...], str, int]]) -> int:
@@ -122,6 +166,38 @@ def unlinked(blocks: list[tuple[tuple[str, ...], str, int]]) -> int:
     return sum(max(0, len(text) - linked) for _, text, linked in blocks)
 
 
+def find_wrappers(suspects: list[Suspect], rest: int) -> frozenset[int]:
+    """The suspects that hold most of a page's unlinked text, with the main heading or nearly all there is.
+
+    ``rest`` is what the page has outside of suspects. Inner and later ones are judged first, so that the
+    comments in and below an article don't count against what is around it."""
+    left, found = rest + sum(s.unlinked for s in suspects), set()
+    for number in range(len(suspects) - 1, -1, -1):
+        s = suspects[number]
+        if 2 * s.unlinked > left and (s.main or not s.sure and 5 * s.unlinked >= 4 * left):
+            found.add(number)
+            if s.outer >= 0:
+                suspects[s.outer].unlinked += s.unlinked
+                suspects[s.outer].main |= s.main
+        else:
+            left -= s.unlinked
+    return frozenset(found)
+
+
+def read_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
+    """The blocks of a page without menus, notices and the like; a page with wrappers is read again with them."""
+    def read(wrappers: frozenset[int]) -> PageReader:
+        reader = PageReader(wrappers)
+        reader.feed(html)
+        reader.close()
+        reader.end_block()
+        return reader
+
+    page = read(frozenset())
+    wrappers = find_wrappers(page.suspects, unlinked(page.blocks))
+    return read(wrappers).blocks if wrappers else page.blocks
+
+
 def below(blocks: list[tuple[tuple[str, ...], str, int]], path: tuple[str, ...]) -> list[tuple[tuple[str, ...], str, int]]:
     return [b for b in blocks if b[0][:len(path)] == path]
 
