@@ -219,6 +219,19 @@ def test_named_wrappers_and_sections_stay(page):
         "Title\nAn article of several words.\nRelated work\nNone so far.\nLived by the sea.")
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<div class=text><h1>Title</h1><p>Intro</p><div class=body>", "</div></div>"),
+    ("<div class=text><h1>Title</h1><p>Intro</p><ul><li>", "</ul></div>"),
+    ("<div><h1>Title</h1><p>Intro</p><div class=content>", "</div></div>")])
+def test_text_beside_the_best_container_stays(start, end):
+    # Made-up pages.
+    menu = "<ul><li><a href=/a>Home</a><li><a href=/b>News</a><li><a href=/c>Contact</a></ul>"
+    page = f"{menu}{start}{'An article of several words. ' * 5}{end}"
+    want = "Title\nIntro\n" + " ".join(["An article of several words."] * 5)
+    assert html_text.main_text(page, []) == want
+    assert html_text.main_text(page, ["/".join(html_text.best_container(html_text.read_blocks(page)))]) == want
+
+
 def test_kept_digest_is_of_the_remaining_bytes(docs):
     row = repeats.remove_repeats(docs).where("doc_id = 0").select("text", F.sha2("text", 256).alias("sha")).first()
     assert row.sha == hashlib.sha256(bytes(row.text)).hexdigest()

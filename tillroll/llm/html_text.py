@@ -40,6 +40,10 @@ ENDED_BY = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({
             "option": ({"option"}, {"select"}), "body": ({"head"}, set())}
 
 
+#: The path of containers around a text, the text, its characters in links, and the number of links.
+Block = tuple[tuple[str, ...], str, int, int]
+
+
 def words_in(names: str) -> set[str]:
     return set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
 
@@ -55,7 +59,7 @@ class Suspect:
 
 
 class PageReader(HTMLParser):
-    """Reads a page into blocks: the path of containers around each, its text and its link characters.
+    """Reads a page into blocks of text.
 
     Suspects are dropped, but for those whose numbers are in ``wrappers``."""
 
@@ -66,15 +70,15 @@ class PageReader(HTMLParser):
         self.open: list[tuple[str, str, bool]] = []
         #: For each open element that is dropped, the number of the suspect that its text counts for, or -1.
         self.dropped: list[int] = []
-        self.blocks: list[tuple[tuple[str, ...], str, int]] = []
+        self.blocks: list[Block] = []
         self.text: list[str] = []
-        self.linked = self.in_link = 0
+        self.linked = self.links = self.in_link = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((tuple(label for _, label, _ in self.open if label), text, self.linked))
-        self.text, self.linked = [], 0
+            self.blocks.append((tuple(label for _, label, _ in self.open if label), text, self.linked, self.links))
+        self.text, self.linked, self.links = [], 0, self.in_link
 
     def pop_to(self, at: int) -> None:
         self.end_block()
@@ -118,6 +122,7 @@ class PageReader(HTMLParser):
             self.text.append(" ")
         if tag == "a":
             self.in_link = 1
+            self.links += 1
         if tag in VOID:
             return
         has = dict(attrs)
@@ -161,9 +166,9 @@ class PageReader(HTMLParser):
             self.suspects[self.dropped[-1]].unlinked += len(" ".join(data.split()))
 
 
-def unlinked(blocks: list[tuple[tuple[str, ...], str, int]]) -> int:
+def unlinked(blocks: list[Block]) -> int:
     """Characters that aren't links."""
-    return sum(max(0, len(text) - linked) for _, text, linked in blocks)
+    return sum(max(0, len(text) - linked) for _, text, linked, _ in blocks)
 
 
 def find_wrappers(suspects: list[Suspect], rest: int) -> frozenset[int]:
@@ -184,7 +189,7 @@ def find_wrappers(suspects: list[Suspect], rest: int) -> frozenset[int]:
     return frozenset(found)
 
 
-def read_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
+def read_blocks(html: str) -> list[Block]:
     """The blocks of a page without menus, notices and the like; a page with wrappers is read again with them."""
     def read(wrappers: frozenset[int]) -> PageReader:
         reader = PageReader(wrappers)
@@ -198,29 +203,50 @@ def read_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     return read(wrappers).blocks if wrappers else page.blocks
 
 
-def below(blocks: list[tuple[tuple[str, ...], str, int]], path: tuple[str, ...]) -> list[tuple[tuple[str, ...], str, int]]:
+def below(blocks: list[Block], path: tuple[str, ...]) -> list[Block]:
     return [b for b in blocks if b[0][:len(path)] == path]
 
 
-def best_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> str:
+def widened(blocks: list[Block], path: tuple[str, ...]) -> tuple[str, ...]:
+    """The outermost container around ``path`` that adds text but no menu.
+
+    Blocks that are mostly links make a menu if they have over two links together; fewer may name an author."""
+    best = path
+    inner, links = path, 0
+    for depth in range(len(path) - 1, -1, -1):
+        outer = path[:depth]
+        added = [b for b in blocks if b[0][:depth] == outer and b[0][:depth + 1] != inner]
+        links += sum(n for _, text, linked, n in added if 2 * linked > len(text))
+        if links > 2:
+            break
+        if unlinked(added):
+            best = outer
+        inner = outer
+    return best
+
+
+def best_container(blocks: list[Block]) -> tuple[str, ...]:
     """The path of the container that most likely holds the main text; empty for the whole page.
 
     A container scores the characters below it that aren't links. Of those with half of the page's
-    score, the outermost that is named as main text wins; else the innermost with four fifths."""
+    score, the outermost that is named as main text wins; else the innermost with four fifths. From
+    there it goes outwards, so that titles and introductions beside the container stay."""
     score: Counter[tuple[str, ...]] = Counter()
-    for path, text, linked in blocks:
+    for path, text, linked, _ in blocks:
         for depth in range(len(path) + 1):
             score[path[:depth]] += max(0, len(text) - linked)
     whole = score[()]
+    if not whole:
+        return ()
     named = [p for p, n in score.items() if p and 2 * n >= whole and not MAIN_WORDS.isdisjoint(p[-1].split("."))]
     if named:
-        return "/".join(min(named, key=len))
-    return "/".join(max((p for p, n in score.items() if 5 * n >= 4 * whole), key=len, default=()))
+        return widened(blocks, min(named, key=len))
+    return widened(blocks, max((p for p, n in score.items() if 5 * n >= 4 * whole), key=len))
 
 
 def votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = Counter((host, best_container(blocks)) for host, html in zip(batch["host"], batch["html"])
+        found = Counter((host, "/".join(best_container(blocks))) for host, html in zip(batch["host"], batch["html"])
                         if (blocks := read_blocks(html)))
         yield pd.DataFrame([(h, p, n) for (h, p), n in found.items()], columns=["host", "path", "votes"])
 
@@ -230,15 +256,13 @@ def main_text(html: str, winners: list[str]) -> str:
 
     Where the whole page wins, the host has no common container, so the page's own best one is taken."""
     blocks = read_blocks(html)
-    whole = unlinked(blocks)
     for path in winners:
         if not path:
             break
-        found = below(blocks, tuple(path.split("/")))
-        if 2 * unlinked(found) > whole:
-            return "\n".join(text for _, text, _ in found)
-    own = best_container(blocks)
-    return "\n".join(text for _, text, _ in below(blocks, tuple(own.split("/")) if own else ()))
+        at = tuple(path.split("/"))
+        if 2 * unlinked(below(blocks, at)) > unlinked(blocks):
+            return "\n".join(b[1] for b in below(blocks, widened(blocks, at)))
+    return "\n".join(b[1] for b in below(blocks, best_container(blocks)))
 
 
 def extract_main_text(pages: DataFrame, least_share: float = 0.05, salts: int = 32) -> DataFrame:
