@@ -11,36 +11,49 @@ from pyspark.sql import functions as F
 from tillroll.llm import exact_dedup, mixing, near_dedup, packing, quality
 
 
+#: Numbers the rows of the first table, as ids may be missing or mean another document in each source.
+ROW = "_row"
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The documents with their row numbers for ids."""
+    return docs.withColumn("doc_id", F.col(ROW))
+
+
 def _only_kept(docs: DataFrame, verdict: DataFrame) -> DataFrame:
-    """The documents that a verdict keeps; rows without doc_id go."""
-    return docs.join(verdict.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The documents that a verdict on their row numbers keeps."""
+    return docs.join(verdict.where("kept").select(F.col("doc_id").alias(ROW)), ROW, "left_semi").select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    return _only_kept(docs, quality.judge_quality(docs))
+    """Number the rows, and drop the documents that the quality rules reject."""
+    # Stored, as a second count could number the rows otherwise.
+    docs = docs.withColumn(ROW, F.monotonically_increasing_id()).checkpoint()
+    return _only_kept(docs, quality.judge_quality(_by_row(docs)))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of those with equal texts."""
-    return _only_kept(docs, exact_dedup.exact_copies(docs)).dropDuplicates(["doc_id"])
+    return _only_kept(docs, exact_dedup.exact_copies(_by_row(docs)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by a similarity of 0.8 on five-word shingles."""
-    return _only_kept(docs, near_dedup.near_copies(docs)).dropDuplicates(["doc_id"])
+    return _only_kept(docs, near_dedup.near_copies(_by_row(docs)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out documents so that the sources reach their target weights."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
+    copies = mixing.mix_sources(_by_row(docs)).where("copies > 0").select(F.col("doc_id").alias(ROW), "copies")
     times = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))
-    return docs.join(copies, "doc_id").withColumn("copies", times).select(docs.columns)
+    return docs.join(copies, ROW).withColumn("copies", times).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and lay them out in sequences of 4096 tokens."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces = packing.pack_documents(_by_row(docs), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids = docs.select(ROW, "doc_id").distinct()
+    return pieces.withColumnRenamed("doc_id", ROW).join(ids, ROW).select(pieces.columns)
 
 
 STAGES = [
