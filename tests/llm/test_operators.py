@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm import (exact_dedup, html_text, language_model, mixing, near_dedup, packing, quality, repeats,
+from tillroll.llm import (exact_dedup, html_text, language_model, mixing, near_dedup, packing, quality, queries, repeats,
                           sharding, token_counts)
 from tillroll.llm.suffixes import repeated_starts, suffix_array
 
@@ -151,6 +151,15 @@ def test_shards_are_even_and_gapless(docs, texts):
         assert sorted(s.slot) == list(range(len(s)))
 
 
+def test_shards_hold_each_row_once(spark, tmp_path):
+    texts = ["one", "two", "three", "four", None]
+    rows = [(i, t, "en", "s") for i, t in zip([1, 1, None, None, 2], texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.metadata_shards(spark, str(tmp_path)).collect()
+    assert sorted((str(r.doc_id), r.text_crc32) for r in got) == sorted((str(i), zlib.crc32((t or "").encode())) for i, t, *_ in rows)
+    assert len({(r.shard, r.slot) for r in got}) == len(rows)
+
+
 def test_mix_reaches_its_targets(spark, docs, texts):
     assert mixing.share_targets({"a": 10, "b": 10, None: 80}, (1, 2, 3), 3) == {"a": 70 / 4, "b": 30.0, None: 52.5}
     rows = [(i, "w " * (1 + i % 7), f"s{i % 3}") for i in range(3000)]

@@ -25,10 +25,9 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def metadata_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forty shards of equal bytes, each a compact region of size, source, language and id."""
-    docs = read_table(spark, base_dir, "documents")
-    shards = sharding.metadata_shards(docs)
-    sums = docs.select("doc_id", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
-    return shards.join(sums, "doc_id").select(
+    docs = read_table(spark, base_dir, "documents").withColumn(
+        "text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
+    return sharding.metadata_shards(docs, carry=("text_crc32",)).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 

@@ -94,7 +94,7 @@ def kd_tree(points: DataFrame, dimensions: list[str], shards: int, total: int) -
 
 
 def metadata_shards(docs: DataFrame, shards: int = 40, overhead: int = 16, largest_group: float = 0.05,
-                    salts: int = 64) -> DataFrame:
+                    salts: int = 64, carry: tuple[str, ...] = ()) -> DataFrame:
     """Deal documents into ``shards`` shards of nearly equal bytes by a k-d tree over metadata.
 
     The dimensions are the size of the text (on a log scale), the source, the language and doc_id,
@@ -103,14 +103,15 @@ def metadata_shards(docs: DataFrame, shards: int = 40, overhead: int = 16, large
     together they outweigh ``largest_group`` of a shard; then they are dealt in up to ``salts``
     parts. The driver sees sums over ranges, never documents.
 
-    Returns doc_id, size (UTF-8 bytes plus ``overhead``), shard and slot (its place in the shard,
-    from 0 without gaps). A null text has no bytes; null metadata counts as the lowest value. Rows
+    Returns doc_id, size (UTF-8 bytes plus ``overhead``), the columns named in ``carry``, shard and
+    slot (its place in the shard, from 0 without gaps). A null text has no bytes; null metadata counts as the lowest value. Rows
     that repeat a doc_id each get a slot. An empty table gives no rows.
     """
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     spelled = lambda c: F.coalesce(F.conv(F.hex(F.substring(c, 1, 7)), 16, 10).cast("double"), F.lit(0.0))
     rows = docs.select("doc_id", (n_bytes + overhead).alias("size"), F.xxhash64("text", n_bytes).alias("content"),
-                       bucket_of(salts, "doc_id").alias("salt"), "source", "lang")
+                       bucket_of(salts, "doc_id").alias("salt"), "source", "lang",
+                       F.struct(*carry).alias("carried") if carry else F.lit(None).alias("carried"))
     parts = rows.groupBy("content", "salt").agg(
         F.sum("size").alias("bytes"), F.max("size").alias("size"), F.min("doc_id").alias("doc_id"),
         F.min("source").alias("source"), F.min("lang").alias("lang"))
@@ -133,5 +134,6 @@ def metadata_shards(docs: DataFrame, shards: int = 40, overhead: int = 16, large
     points = raw.select("content", "salt", "bytes", *(place(d).alias(d) for d in dimensions))
     tree = kd_tree(points, dimensions, shards, total) if total else Node(1, 0, 0)
     placed = points.select("content", "salt", tree.pick("first_shard").alias("shard"))
-    return with_slots(rows.select("doc_id", "size", "content", "salt").join(placed, ["content", "salt"])
-                      .select("doc_id", "size", "shard"), "shard", "doc_id", "slot")
+    slots = with_slots(rows.select("doc_id", "size", "content", "salt", "carried").join(placed, ["content", "salt"])
+                       .select("doc_id", "size", "carried", "shard"), "shard", "doc_id", "slot")
+    return slots.select("doc_id", "size", *(F.col("carried")[c].alias(c) for c in carry), "shard", "slot")
