@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_dedup, html_text, language_model, mixing, near_dedup, packing, quality, repeats, sharding, token_counts
+from tillroll.llm import (exact_dedup, html_text, language_model, mixing, near_dedup, packing, quality, repeats, sharding,
+                          token_counts, top_search, whitening)
 from tillroll.llm.common import read_table
 
 
@@ -71,3 +72,15 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without passages of 100 bytes or more that occur earlier."""
     return repeats.remove_repeats(read_table(spark, base_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten embeddings with the highest inner products for every hundredth one."""
+    return top_search.top_products(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All embeddings on their first sixteen principal components, at variance 1."""
+    # Beyond 64 bits, which takes hundreds of millions of distinct vectors, the deviation is null.
+    return whitening.whiten(read_table(spark, base_dir, "embeddings")).withColumn(
+        "deviation", F.col("deviation").try_cast("long"))
