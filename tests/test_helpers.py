@@ -7,8 +7,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.functions import ordering
 from tillroll.functions.ordering import forward_fill, rank_desc, with_position, with_running_sums
-from tillroll.functions.stats import box_stats, exact_percentiles
+from tillroll.functions.stats import box_stats, correlations, exact_percentiles, kernel_density
+
+
+@pytest.fixture(autouse=True)
+def several_slices(monkeypatch):
+    """Ordered scans of these small tables still use several tasks."""
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 300)
 
 
 def _values(seed: int, n: int = 3000):
@@ -85,3 +92,43 @@ def test_percentiles_match_numpy(spark):
                                              by=["g"]).collect()}
     for g, sub in pdf.groupby("g"):
         assert [got[g].p10, got[g].p50, got[g].p90] == pytest.approx(np.percentile(sub.v, [10, 50, 90]).tolist(), rel=1e-12)
+
+
+def test_percentiles_of_clustered_values_use_even_slices(spark):
+    # Ever closer to zero: no equal ranges would part these values.
+    v = np.concatenate([2.0 ** -np.arange(1000), [1e300]])
+    df = spark.createDataFrame(pd.DataFrame({"v": v}))
+    got = exact_percentiles(df, "v", {"q": 0.3, "top": 1.0}).first()
+    assert got.q == pytest.approx(np.percentile(v, 30), rel=1e-12) and got.top == 1e300
+    slices = ordering.ordered_slices(df, [F.col("v").asc()]).groupBy(ordering.PART).count().toPandas()
+    assert len(slices) == 4 and slices["count"].max() < 400
+
+
+def test_correlations_match_numpy_on_complete_pairs(spark):
+    rng = np.random.default_rng(8)
+    pdf = pd.DataFrame({"a": rng.normal(1e6, 1, 400), "k": 3.3})
+    pdf["b"] = pdf.a * 2 + rng.normal(0, 1, 400)
+    pdf["c"] = rng.exponential(1, 400)
+    pdf.loc[::3, "b"] = None
+    pdf.loc[1::5, "c"] = None
+    pdf["once"] = [1.0] + [None] * 399
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), "a double, k double, b double, c double, once double")
+    got = {(r.col_a, r.col_b): r["corr"] for r in correlations(df, list(pdf.columns)).collect()}
+    assert len(got) == 25
+    for (x, y), corr in got.items():
+        both = pdf[[x, y]].dropna() if x != y else pdf[[x]].dropna()
+        if "k" in (x, y) or "once" in (x, y):
+            assert corr is None
+        else:
+            assert corr == pytest.approx(np.corrcoef(both[x], both[y])[0, 1] if x != y else 1.0, abs=1e-9)
+    assert {r["corr"] for r in correlations(df.where("false"), ["a", "b"]).collect()} == {None}
+
+
+def test_density_matches_a_full_kernel_sum(spark):
+    rng = np.random.default_rng(9)
+    v = np.concatenate([rng.normal(0, 0.01, 500), np.full(300, 0.02), [-40.0, 7.0]])
+    got = kernel_density(spark.createDataFrame(pd.DataFrame({"v": v})), "v", 200).orderBy("point").toPandas()
+    h, x = v.std(ddof=1) * len(v) ** -0.2, np.linspace(v.min(), v.max(), 200)
+    full = np.exp(-(x[:, None] - v) ** 2 / (2 * h * h)).sum(axis=1) / (len(v) * h * np.sqrt(2 * np.pi))
+    assert np.allclose(got.x, x) and np.allclose(got.density, full, rtol=1e-9, atol=1e-12)
+    assert kernel_density(spark.createDataFrame([(1.0,), (1.0,), (None,)], "v double"), "v", 200).isEmpty()

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 PART = "_part"
 SEQ = "_seq"
+#: Rows that one task of an ordered scan sorts, about.
+ROWS_PER_SLICE = 200_000
 
 
 def checkpoint_ready(df: DataFrame) -> None:
@@ -57,11 +59,16 @@ def ordered_slices(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Return ``df`` range-partitioned and sorted by ``order``, checkpointed, with
     ``_part`` (slice number) and ``_seq`` (globally increasing sequence number).
 
+    The number of slices follows the number of rows, and their bounds come from a sample,
+    so slices are alike however the values cluster.
+
     ``order`` must be a total order (add key columns as tie-breakers) for the
     result to be deterministic.
     """
-    # Range bounds come from a first pass over the rows, so those are stored before.
-    laid_out = materialize(materialize(df).repartitionByRange(*order).sortWithinPartitions(*order))
+    # The rows are counted and sampled before they are dealt out, so they are stored first.
+    stored = materialize(df)
+    slices = 1 + stored.count() // ROWS_PER_SLICE
+    laid_out = materialize(stored.repartitionByRange(slices, *order).sortWithinPartitions(*order))
     return laid_out.select(
         "*", F.spark_partition_id().alias(PART), F.monotonically_increasing_id().alias(SEQ)
     )

@@ -1,17 +1,14 @@
 """Distributed statistics: exact interpolated percentiles, box statistics,
-histograms, moments and correlation.
+histograms, kernel densities, moments and correlation.
 
-Exact percentiles use a bucketed selection instead of collecting every value in
-one task (which Spark's ``percentile`` aggregate does with its value map):
+Exact percentiles never collect all values in one task (which Spark's
+``percentile`` aggregate does with its value map):
 
 1. count each distinct value (map-side partial aggregation, so one value held
    by a third of the rows costs one row);
-2. spread the distinct values over fixed buckets of an order-preserving
-   transform ``sign(v) * ln(1 + |v|)``, which keeps heavy tails from piling
-   into one bucket, and count rows per bucket (at most ``buckets`` rows per
-   group);
-3. find the buckets that hold the target ranks from the cumulative bucket
-   counts, and sort only those buckets' distinct values.
+2. sum the counts along the order of the values by an ordered scan, whose tasks
+   each sort a slice of about equally many distinct values, however they cluster;
+3. pick the values whose running count spans a wanted rank.
 
 Interpolation follows the usual linear rule: with ``n`` values sorted
 ascending and ``h = (n - 1) * p``, the percentile is
@@ -20,14 +17,13 @@ ascending and ``h = (n - 1) * p``, the percentile is
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ordering import materialize
-
-DEFAULT_BUCKETS = 4096
+from .ordering import materialize, with_running_sums
 
 
 def _join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,8 +36,7 @@ def _join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str
 
 
 def exact_percentiles(df: DataFrame, value: str | Column, probs: dict[str, float],
-                      by: Sequence[str] = (), bounded: bool = False,
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      by: Sequence[str] = (), bounded: bool = False) -> DataFrame:
     """One row per group of ``by`` (null keys form groups) with one column per entry of
     ``probs``: the exact linearly interpolated percentile of the non-null values.
     Groups without a non-null value are absent.
@@ -51,7 +46,7 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: dict[str, float
     aggregate then does the job in one partial/final aggregation: its buffer is a map
     from distinct value to count, so its size is set by the value domain, not the data
     volume. Otherwise (values per customer or per product, which grow with the data)
-    the bucketed selection below is used.
+    the running counts are used.
     """
     by = list(by)
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
@@ -61,61 +56,21 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: dict[str, float
         q = df.where(v.isNotNull()).groupBy(*by).agg(arr)
         return q.select(*by, *[F.col("_qs")[i].alias(k) for i, k in enumerate(names)])
     vals = df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull())
-    # The distinct values with their counts are read several times below; write them once so
-    # the input is computed once and the plan stays small.
-    counts = materialize(vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    t = F.signum("_v") * F.log1p(F.abs("_v"))
-    counts = counts.withColumn("_t", t)
-    span = counts.groupBy(*by).agg(F.min("_t").alias("_tmin"), F.max("_t").alias("_tmax"),
-                                   F.sum("_c").alias("_n"))
-    bucket = F.when(
-        F.col("_tmax") > F.col("_tmin"),
-        F.least(F.floor((F.col("_t") - F.col("_tmin")) / (F.col("_tmax") - F.col("_tmin")) * buckets),
-                F.lit(buckets - 1)),
-    ).otherwise(F.lit(0)).cast("int")
-    placed = _join_groups(counts, F.broadcast(span) if not by else span, by).withColumn("_b", bucket)
-
-    per_bucket = placed.groupBy(*by, "_b").agg(F.sum("_c").alias("_bc"))
-    w = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    per_bucket = per_bucket.withColumn("_end", F.sum("_bc").over(w)).withColumn("_start", F.col("_end") - F.col("_bc"))
-
-    # Two target ranks (floor and ceil of h) per requested percentile.
-    specs = F.array(*[F.struct(F.lit(k).alias("name"), F.lit(float(p)).alias("p")) for k, p in probs.items()])
-    targets = (span.select(*by, "_n", F.explode(specs).alias("_s"))
-               .withColumn("_h", (F.col("_n") - 1) * F.col("_s.p"))
-               .withColumn("_lo", F.floor("_h").cast("bigint"))
-               .withColumn("_hi", F.ceil("_h").cast("bigint"))
-               .withColumn("_frac", F.col("_h") - F.col("_lo"))
-               .select(*by, F.col("_s.name").alias("_name"), "_frac",
-                       F.explode(F.array(F.struct(F.lit("lo").alias("side"), F.col("_lo").alias("r")),
-                                         F.struct(F.lit("hi").alias("side"), F.col("_hi").alias("r")))).alias("_t"))
-               .select(*by, "_name", "_frac", F.col("_t.side").alias("_side"), F.col("_t.r").alias("_r")))
-    tb = targets.alias("t").join(
-        per_bucket.alias("b"),
-        [F.col(f"t.{k}").eqNullSafe(F.col(f"b.{k}")) for k in by]
-        + [F.col("t._r") >= F.col("b._start"), F.col("t._r") < F.col("b._end")],
-    ).select(*[F.col(f"t.{k}") for k in by], "t._name", "t._frac", "t._side", "t._r", "b._b", "b._start")
-
-    needed = tb.select(*[F.col(k).alias(f"__n_{k}") for k in by], F.col("_b").alias("__n_b")).distinct()
-    inside = placed.join(needed, [placed[k].eqNullSafe(needed[f"__n_{k}"]) for k in by]
-                         + [placed["_b"] == needed["__n_b"]], "left_semi")
-    wv = Window.partitionBy(*by, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    inside = inside.withColumn("_cum", F.sum("_c").over(wv)).select(*by, "_b", "_v", "_c", "_cum")
-
-    hit = tb.alias("t").join(
-        inside.alias("i"),
-        [F.col(f"t.{k}").eqNullSafe(F.col(f"i.{k}")) for k in by]
-        + [F.col("t._b") == F.col("i._b"),
-           F.col("t._r") >= F.col("t._start") + F.col("i._cum") - F.col("i._c"),
-           F.col("t._r") < F.col("t._start") + F.col("i._cum")],
-    ).select(*[F.col(f"t.{k}") for k in by], "t._name", "t._frac", "t._side", "i._v")
-
-    per_name = hit.groupBy(*by, "_name").agg(
-        F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_vhi"),
-        F.max("_frac").alias("_f"),
-    ).withColumn("_q", F.col("_vlo") + F.col("_f") * (F.col("_vhi") - F.col("_vlo")))
-    return per_name.groupBy(*by).agg(*[F.max(F.when(F.col("_name") == k, F.col("_q"))).alias(k) for k in probs])
+    counts = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    run = with_running_sums(counts, [*(F.col(k).asc_nulls_first() for k in by), F.col("_v").asc()], {"_end": "_c"})
+    groups = run.groupBy(*by).agg(F.min(F.col("_end") - F.col("_c")).alias("_before"), F.sum("_c").alias("_n"))
+    placed = _join_groups(run, groups if by else F.broadcast(groups), by)
+    end = F.col("_end") - F.col("_before")
+
+    def ranked(rank: Column) -> Column:
+        """The value at this place, counted from 0, in its group."""
+        return F.max(F.when((rank >= end - F.col("_c")) & (rank < end), F.col("_v")))
+
+    wanted = {k: (F.col("_n") - 1) * F.lit(float(p)) for k, p in probs.items()}
+    found = placed.groupBy(*by, "_n").agg(*[ranked(side(h)).alias(f"_{name}_{k}") for k, h in wanted.items()
+                                            for name, side in (("low", F.floor), ("high", F.ceil))])
+    return found.select(*by, *[(F.col(f"_low_{k}") + (h - F.floor(h)) * (F.col(f"_high_{k}") - F.col(f"_low_{k}"))).alias(k)
+                               for k, h in wanted.items()])
 
 
 def box_stats(df: DataFrame, value: str, by: Sequence[str], bounded: bool = False) -> DataFrame:
@@ -170,6 +125,39 @@ def equal_width_histogram(values: DataFrame, value: str, bins: int) -> DataFrame
     return out
 
 
+#: Bandwidths beyond which a value adds nothing to a density: less than 1e-31 of its peak.
+KERNEL_REACH = 12
+
+
+def kernel_density(df: DataFrame, value: str, points: int) -> DataFrame:
+    """Gaussian kernel density of the non-null values on ``points`` grid points from minimum to maximum,
+    with the bandwidth sample SD x n^(-1/5): point (from 1), x, density, and n, low and high of all values.
+
+    Each distinct value meets only the grid points within reach of its kernel. No rows with fewer than two
+    values or if all are equal."""
+    values = df.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    counts = materialize(values.groupBy("_v").agg(F.count(F.lit(1)).alias("_w")))
+    whole = values.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("_v").alias("_sd"), F.min("_v").alias("low"), F.max("_v").alias("high"))
+    whole = materialize(whole.withColumn("_h", F.col("_sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+                        .where((F.col("n") >= 2) & (F.col("_h") > 0) & (F.col("high") > F.col("low"))))
+    step = (F.col("high") - F.col("low")) / (points - 1)
+
+    def x(point: Column) -> Column:
+        return F.col("low") + (point - 1) * (F.col("high") - F.col("low")) / (points - 1)
+
+    def nearest(v: Column) -> Column:
+        return F.least(F.greatest(F.round((v - F.col("low")) / step), F.lit(0.0)), F.lit(points - 1.0)).cast("long") + 1
+
+    reach = KERNEL_REACH * F.col("_h")
+    near = counts.crossJoin(F.broadcast(whole)).withColumn(
+        "point", F.explode(F.sequence(nearest(F.col("_v") - reach), nearest(F.col("_v") + reach))))
+    mass = near.groupBy("point").agg(
+        F.sum(F.col("_w") * F.exp(-F.pow((x(F.col("point")) - F.col("_v")) / F.col("_h"), F.lit(2)) / 2)).alias("_mass"))
+    grid = whole.withColumn("point", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(points).cast("long"))))
+    density = F.coalesce("_mass", F.lit(0.0)) / (F.col("n") * F.col("_h") * (2 * math.pi) ** 0.5)
+    return grid.join(mass, "point", "left").select("point", x(F.col("point")).alias("x"), density.alias("density"), "n", "low", "high")
+
+
 def central_moments(df: DataFrame, value: str) -> DataFrame:
     """Population skewness ``m3 / m2^1.5`` and excess kurtosis ``m4 / m2^2 - 3``; null when m2 = 0.
 
@@ -191,13 +179,47 @@ def central_moments(df: DataFrame, value: str) -> DataFrame:
     )
 
 
-def pearson(a: Column, b: Column) -> Column:
-    """Pearson correlation over rows where both are non-null; null (never an error) when
-    fewer than two rows or either side is constant."""
-    pair = a.isNotNull() & b.isNotNull()
-    x = F.when(pair, a.cast("double"))
-    y = F.when(pair, b.cast("double"))
-    n = F.count(x)
-    sx = F.stddev_samp(x)
-    sy = F.stddev_samp(y)
-    return F.when((n >= 2) & (sx > 0) & (sy > 0), F.try_divide(F.covar_samp(x, y), sx * sy))
+def correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Pearson correlation of every ordered pair of ``cols``: col_a, col_b, corr.
+
+    A pair counts the rows where both columns are non-null. Its correlation is null (never an error)
+    with fewer than two such rows or when either column is constant over them; otherwise a column's
+    correlation with itself is 1.
+
+    The rows are read twice: once for the means, once for sums of products of the values less
+    their means, which stay well conditioned. The second pass keeps the sums apart by which columns
+    are null, so each pair can then add up those rows that it counts."""
+    cols = list(cols)
+    values = df.select(*[F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(cols)])
+    at = range(len(cols))
+    means = values.agg(*[F.avg(f"_{i}").alias(f"_m{i}") for i in at])
+    centred = values.crossJoin(F.broadcast(means)).select(*[(F.col(f"_{i}") - F.col(f"_m{i}")).alias(f"_{i}") for i in at])
+    present = sum((F.col(f"_{i}").isNotNull().cast("long") * 2 ** i for i in at), F.lit(0).cast("long"))
+    sums = centred.groupBy(present.alias("_present")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[f(f"_{i}").alias(f"_{name}{i}") for i in at for name, f in (("sum", F.sum), ("min", F.min), ("max", F.max))],
+        *[F.sum(F.col(f"_{i}") * F.col(f"_{j}")).alias(f"_{i}x{j}") for i in at for j in at if i <= j])
+
+    def pair(i: int, j: int) -> Column:
+        part = {"n": "_n", "ab": f"_{i}x{j}", "aa": f"_{i}x{i}", "bb": f"_{j}x{j}", "a": f"_sum{i}", "b": f"_sum{j}",
+                "a_min": f"_min{i}", "a_max": f"_max{i}", "b_min": f"_min{j}", "b_max": f"_max{j}"}
+        both = F.col("_present").bitwiseAND(2 ** i | 2 ** j) == 2 ** i | 2 ** j
+        return F.when(both, F.struct(*[F.col(c).alias(k) for k, c in part.items()]))
+
+    # One entry for each unordered pair, empty where these rows lack a column of it.
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), pair(i, j).alias("s")) for i in at for j in at if i <= j])
+    whole = sums.select(F.explode(pairs).alias("p")).groupBy("p.i", "p.j").agg(
+        *[F.sum(f"p.s.{c}").alias(c) for c in ("n", "ab", "aa", "bb", "a", "b")],
+        *[f(f"p.s.{c}").alias(c) for c, f in (("a_min", F.min), ("a_max", F.max), ("b_min", F.min), ("b_max", F.max))])
+    frame = means.select(F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in at for j in at if i <= j]))
+                         .alias("p")).select("p.i", "p.j")
+    whole = frame.join(whole, ["i", "j"], "left")  # pairs of an empty table are listed too
+    n = F.col("n")
+    spread = F.sqrt((n * F.col("aa") - F.col("a") * F.col("a")) * (n * F.col("bb") - F.col("b") * F.col("b")))
+    corr = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.try_divide(n * F.col("ab") - F.col("a") * F.col("b"), spread))
+    varies = (n >= 2) & (F.col("a_max") > F.col("a_min")) & (F.col("b_max") > F.col("b_min"))
+    names = F.array(*map(F.lit, cols))
+    sides = F.when(F.col("i") == F.col("j"), F.array(F.struct("i", "j"))).otherwise(
+        F.array(F.struct("i", "j"), F.struct(F.col("j").alias("i"), F.col("i").alias("j"))))
+    return (whole.select(F.explode(sides).alias("p"), F.when(varies, corr).alias("corr"))
+            .select(names[F.col("p.i")].alias("col_a"), names[F.col("p.j")].alias("col_b"), "corr"))

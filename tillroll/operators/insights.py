@@ -3,14 +3,12 @@ customer recency and value, discounts, growth and seasonality."""
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import div_or_null, pct
 from ..functions.ordering import rank_desc, with_running_sums
-from ..functions.stats import box_stats, central_moments, exact_percentiles, pearson
+from ..functions.stats import box_stats, central_moments, correlations, exact_percentiles
 from .analytics import latest_sale_day
 from .cleaning import with_scalars
 
@@ -38,20 +36,8 @@ def sales_moments(sales: DataFrame) -> DataFrame:
 
 
 def correlation_matrix(sales: DataFrame, cols: list[str] = CORRELATED_MEASURES) -> DataFrame:
-    """Pearson correlation of every ordered pair of ``cols`` (49 rows for seven columns), from
-    one aggregation over the lines. Each unordered pair is computed once and mirrored."""
-    pairs = list(combinations(cols, 2))
-    aggs = [pearson(F.col(a), F.col(b)).alias(f"{a}|{b}") for a, b in pairs]
-    aggs += [pearson(F.col(a), F.col(a)).alias(f"{a}|{a}") for a in cols]
-    one = sales.agg(*aggs)
-    entries = []
-    for a, b in pairs:
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"`{a}|{b}`").alias("corr")))
-        entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"`{a}|{b}`").alias("corr")))
-    for a in cols:
-        diag = F.when(F.col(f"`{a}|{a}`").isNotNull(), F.lit(1.0))
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(a).alias("col_b"), diag.alias("corr")))
-    return one.select(F.explode(F.array(*entries)).alias("e")).select("e.col_a", "e.col_b", "e.corr")
+    """Pearson correlation of every ordered pair of line measures (49 rows for seven)."""
+    return correlations(sales, cols)
 
 
 def clv_box_stats(customer_features: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import div_or_null, pct, safe_div, sale_month
-from ..functions.stats import box_stats, equal_width_histogram, exact_percentiles
+from ..functions.stats import box_stats, equal_width_histogram, exact_percentiles, kernel_density
 from .cleaning import with_scalars
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -142,29 +142,11 @@ def margin_histogram(sales: DataFrame, bins: int = 30) -> DataFrame:
 
 
 def margin_density(sales: DataFrame, points: int = 200, bins: int = 30) -> DataFrame:
-    """Gaussian kernel density of line margin on ``points`` grid points from min to max, with the
-    bandwidth sample SD x n^(-1/5), also scaled to the counts of a ``bins``-bin histogram.
-
-    The kernel sum runs over distinct margin values weighted by their counts, crossed with
-    the fixed grid (``points`` rows, broadcast).
-    """
-    vals = sales.select(F.col("profit_margin").alias("v")).where(F.col("v").isNotNull())
-    st = vals.agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("v").alias("_sd"),
-                  F.min("v").alias("_lo"), F.max("v").alias("_hi"))
-    st = st.withColumn("_h", F.col("_sd") * F.pow(F.col("_n").cast("double"), -0.2)).where(
-        (F.col("_n") >= 2) & (F.col("_h") > 0))
-    grid = sales.sparkSession.range(1, points + 1).select(F.col("id").cast("bigint").alias("point"))
-    grid = grid.crossJoin(F.broadcast(st)).withColumn(
-        "x", F.col("_lo") + (F.col("point") - 1) * (F.col("_hi") - F.col("_lo")) / (points - 1))
-    counts = vals.groupBy("v").agg(F.count(F.lit(1)).alias("_w"))
-    pairs = counts.crossJoin(F.broadcast(grid.select("point", "x", "_h")))
-    kern = pairs.groupBy("point").agg(
-        F.sum(F.col("_w") * F.exp(-F.pow(F.col("x") - F.col("v"), 2) / (2 * F.pow(F.col("_h"), 2)))).alias("_k"))
-    out = grid.join(kern, "point")
-    density = F.col("_k") / (F.col("_n") * F.col("_h") * F.sqrt(F.lit(2 * 3.141592653589793)))
-    return out.select("point", "x", density.alias("density"),
-                      (density * F.col("_n") * (F.col("_hi") - F.col("_lo")) / bins).alias("scaled_count")
-                      ).orderBy("point")
+    """Gaussian kernel density of line margin on ``points`` grid points from min to max, also scaled to
+    the counts of a ``bins``-bin histogram."""
+    curve = kernel_density(sales, "profit_margin", points)
+    scaled = F.col("density") * F.col("n") * (F.col("high") - F.col("low")) / bins
+    return curve.select("point", "x", "density", scaled.alias("scaled_count")).orderBy("point")
 
 
 def stock_box_stats(inventory_features: DataFrame, products: DataFrame) -> DataFrame:
