@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
 from tillroll.plans import jobs as J
 from tillroll.plans import queries as Q
 from tillroll.plans.data import RetailData
@@ -46,7 +47,31 @@ def test_publish_switches_views(spark, data_dir, scratch):
     second = dict(J.publish_query_tables(spark, base, scratch, database="shop_test").collect())
     assert first == second and spark.table("shop_test.transactions").count() == first["transactions"]
     assert spark.table("shop_test.customers").count() == first["customers"]
-    assert len(spark.table("shop_test.transactions").columns) == 21
+    sales = spark.table("shop_test.transactions")
+    assert len(sales.columns) == 21 and J.SALE_MONTH not in sales.columns
+    # The table that had the name is kept aside.
+    kept = [t.name for t in spark.catalog.listTables("shop_test") if t.name.startswith("customers_before_")]
+    assert len(kept) == 1 and spark.table(f"shop_test.{kept[0]}").count() == 3
+
+
+def test_published_sales_lie_in_one_folder_for_each_month(spark, data_dir, scratch):
+    base = os.path.join(data_dir, "sf0.001")
+    J.publish_query_tables(spark, base, scratch, database="months_test")
+    sales = spark.table("months_test.transactions")
+    months = {r[0] for r in sales.select(F.date_format("transaction_date", "yyyy-MM")).distinct().collect()}
+    (version,) = os.listdir(os.path.join(scratch, "transactions"))
+    folder = os.path.join(scratch, "transactions", version)
+    assert {d for d in os.listdir(folder) if "=" in d} == {f"{J.SALE_MONTH}={m}" for m in months}
+    for month in months:
+        part = spark.read.parquet(os.path.join(folder, f"{J.SALE_MONTH}={month}"))
+        assert {r[0] for r in part.select(F.date_format("transaction_date", "yyyy-MM")).distinct().collect()} == {month}
+
+
+def test_quality_log_is_a_table_beside_the_cleaned_ones(spark, data_dir, scratch):
+    found = J.write_quality_log(RetailData(spark, os.path.join(data_dir, "sf0.001")), scratch)
+    stored = spark.read.parquet(os.path.join(scratch, "quality_log"))
+    assert found.columns == stored.columns and _sorted(found) == _sorted(stored)
+    assert [r.step for r in found.collect()] == list(range(1, 16))
 
 
 def test_export_records_errors_without_a_message(spark, data_dir, scratch, monkeypatch):

@@ -6,10 +6,12 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.sources.catalogue import append_missing_products
 from tillroll.functions.columns import parse_day, parse_sale_time
 from tillroll.sources.files import read_json_columns, read_json_records, read_pos_csv
+from tillroll.sources.schemas import RAW_POS
 
 
 def test_csv_tokens_spaces_and_bad_numbers(spark, scratch):
@@ -30,6 +32,25 @@ def test_csv_tokens_spaces_and_bad_numbers(spark, scratch):
     assert rows["TX3"].customer_id is None and rows["TX3"].quantity is None and rows["TX3"].is_holiday is None
 
 
+def test_large_csv_is_split_unless_a_value_holds_a_line_break(spark, scratch):
+    folder = os.path.join(scratch, "till extracts")
+    os.mkdir(folder)
+    names = ",".join(RAW_POS.fieldNames())
+    for file, store in ("plain", '"A ""big"", old store"'), ("broken", '"two\nlines"'):
+        with open(f"{folder}/{file}.csv", "w") as f:
+            f.write(names + "\n" + "".join(f"{file}{i},,C1,P1,1,2,{store},No,\n" for i in range(3000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40k")
+    try:
+        found = read_pos_csv(spark, folder).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    plain = [r for r in found if r.store_location == 'A "big", old store']
+    broken = [r for r in found if r.store_location == "two\nlines"]
+    assert {r.transaction_id for r in plain} == {f"plain{i}" for i in range(3000)} and len(plain) + len(broken) == len(found) == 6000
+    assert len({r.task for r in plain}) > 2 and len({r.task for r in broken}) == 1
+
+
 def test_json_array_document(spark, scratch):
     path = os.path.join(scratch, "catalogue.json")
     with open(path, "w") as f:

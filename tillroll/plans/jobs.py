@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 from ..operators import analytics as A
 from ..operators import quality as QL
 from ..sources.files import write_table
-from ..sources.tables import RAW_TABLES, read_as_stored, read_raw
+from ..sources.tables import RAW_TABLES, read_as_stored
 from .data import RetailData
 
 CLEAN_TABLES = ("customers", "products", "inventory", "transactions")
+QUALITY_LOG = "quality_log"
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
@@ -37,12 +39,9 @@ def job_folder(spark: SparkSession, name: str) -> str:
 
 def _counts(spark: SparkSession, written: dict[str, str]) -> DataFrame:
     """(table_name, rows) for each written Parquet folder, counted by reading it back."""
-    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-             .select(F.lit(name).alias("table_name"), "rows") for name, path in written.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+        .select(F.lit(name).alias("table_name"), "rows") for name, path in written.items()])
 
 
 def clean_raw_tables(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
@@ -58,13 +57,19 @@ def clean_raw_tables(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFra
         path = os.path.join(out_dir, name)
         write_table(getattr(d, name), path)
         written[name] = path
-    raw = {t: read_raw(spark, raw_dir, t) for t in RAW_TABLES}
-    log_path = os.path.join(out_dir, "quality_log")
-    write_table(QL.quality_report(raw, stages=(d.customer_stages, d.transaction_stages)), log_path)
-    written["quality_log"] = log_path
+    written["quality_log"] = os.path.join(out_dir, QUALITY_LOG)
+    write_quality_log(d, out_dir)
     return _counts(spark, written)
 
 
+def write_quality_log(d: RetailData, clean_dir: str) -> DataFrame:
+    """Write the audit log of the cleaning job as the table ``quality_log`` beside the cleaned tables, and return it."""
+    path = os.path.join(clean_dir, QUALITY_LOG)
+    raw = {t: d.raw(t) for t in RAW_TABLES}
+    write_table(QL.quality_report(raw, stages=(d.customer_stages, d.transaction_stages)), path)
+    return d.spark.read.parquet(path).orderBy("step")
+
+
 def read_clean(spark: SparkSession, clean_dir: str) -> RetailData:
     """``RetailData`` over cleaned tables written by ``clean_raw_tables``."""
     return RetailData.from_clean(spark, {t: spark.read.parquet(os.path.join(clean_dir, t)) for t in CLEAN_TABLES})
@@ -86,33 +91,53 @@ def build_feature_tables(spark: SparkSession, clean_dir: str, out_dir: str) -> D
     return _counts(spark, written)
 
 
+#: Folder column of the published sales fact: the sale's year and month.
+SALE_MONTH = "sale_month"
+
+
+def write_by_month(sales: DataFrame, path: str) -> None:
+    """Write sales in one folder for each sale month, ordered by sale time.
+
+    Rows are dealt out by time, so a month takes as many tasks as it has data, and a query over some days
+    reads the few row groups that hold them."""
+    months = sales.withColumn(SALE_MONTH, F.date_format("transaction_date", "yyyy-MM"))
+    order = [SALE_MONTH, "transaction_date"]
+    write_table(months.repartitionByRange(*order).sortWithinPartitions(*order), path, partition_by=[SALE_MONTH])
+
+
+def _switch_view(spark: SparkSession, name: str, version: str, select: str) -> None:
+    """Let the view ``name`` show ``select`` from now on; a table of that name is kept under another one."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        # The new view is ready before the table makes way, which takes two quick changes of the catalog.
+        spark.sql(f"CREATE VIEW {name}_{version} AS {select}")
+        spark.sql(f"ALTER TABLE {name} RENAME TO {name}_before_{version}")
+        spark.sql(f"ALTER VIEW {name}_{version} RENAME TO {name}")
+    else:
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select}")
+
+
 def publish_query_tables(spark: SparkSession, raw_dir: str, warehouse_dir: str, database: str = "default") -> DataFrame:
     """Replace the query tables ``customers``, ``products``, ``inventory`` and ``transactions``.
 
-    Each table is written to a new version folder; the catalog view of that name is then
-    replaced in one metadata operation, so a reader sees the old or the new version, never a
-    mix. A table that has the name is dropped first. Keys are declared by the table schemas only;
-    nothing enforces them.
+    Each table is written to a new version folder, the sales fact partitioned by sale month. The catalog view of
+    that name is then replaced in one metadata operation, so a reader sees the old or the new version, never a
+    mix. Only where a plain table still has the name, it is first renamed to ``<name>_before_<version>``, and for that
+    moment readers find neither. Earlier versions stay, as readers may still use them; remove them when none does.
+    Keys are declared by the table schemas only; nothing enforces them.
     """
     d = RetailData(spark, raw_dir)
     version = uuid.uuid4().hex
     sources = {"customers": d.customers, "products": d.products, "inventory": d.inventory, "transactions": d.sales}
-    paths = {}
+    paths = {name: os.path.join(warehouse_dir, name, f"v={version}") for name in sources}
     for name, df in sources.items():
-        paths[name] = os.path.join(warehouse_dir, name, f"v={version}")
-        write_table(df, paths[name])
+        (write_by_month if name == "transactions" else write_table)(df, paths[name])
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name, path in paths.items():
-        full = f"{database}.{name}"
-        if spark.catalog.tableExists(full) and spark.catalog.getTable(full).tableType != "VIEW":
-            spark.sql(f"DROP TABLE {full}")
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{path}`")
+    for name, df in sources.items():
+        columns = ", ".join(f"`{c}`" for c in df.columns)
+        _switch_view(spark, f"{database}.{name}", version, f"SELECT {columns} FROM parquet.`{paths[name]}`")
     parts = [spark.table(f"{database}.{n}").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
              .select(F.lit(n).alias("table_name"), "rows") for n in paths]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 BUSINESS_QUERIES = [

@@ -377,8 +377,7 @@ def column_mode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = _d(spark, base_dir)
-    return QL.quality_report(_raw(spark, base_dir), stages=(d.customer_stages, d.transaction_stages))
+    return J.write_quality_log(_d(spark, base_dir), J.job_folder(spark, "clean"))
 
 
 # batch jobs (outputs go to a fresh folder under spark.checkpoint.dir) -------
