@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -238,9 +239,30 @@ def test_text_beside_the_best_container_stays(start, end):
     page = f"{menu}{start}{'An article of several words. ' * 5}{end}"
     want = "Title\nIntro\n" + " ".join(["An article of several words."] * 5)
     assert html_text.main_text(page, []) == want
-    assert html_text.main_text(page, ["/".join(html_text.best_container(html_text.read_blocks(page)))]) == want
+    assert html_text.main_text(page, [(read := html_text.read_page(page)).path(html_text.best_container(read))]) == want
 
 
 def test_kept_digest_is_of_the_remaining_bytes(docs):
     row = repeats.remove_repeats(docs).where("doc_id = 0").select("text", F.sha2("text", 256).alias("sha")).first()
     assert row.sha == hashlib.sha256(bytes(row.text)).hexdigest()
+
+
+@pytest.mark.parametrize("page", [
+    "<article><header class='entry-header'><h1>Title</h1></header>{}</article>",
+    "<main><header><h1>Title</h1></header>{}</main>",
+    "<div class='post'><div class='post-header'><h1>Title</h1></div>{}</div>",
+    "<div><div class='post-header'><h1>Title</h1></div><div>{}</div></div>"])
+def test_titles_in_an_articles_header_stay(page):
+    # Made-up page with a site header, a menu and a hidden notice around the article.
+    text = "".join(f"<p>Paragraph {i} of the article.</p>" for i in range(6))
+    html = ("<body><header class='site-header'><h1>Site</h1><a href=/>Home</a></header>" + page.format(text)
+            + "<div style='display: none'>Please enable scripts.</div><footer>Imprint</footer></body>")
+    assert html_text.main_text(html, []).split("\n") == ["Title", *(f"Paragraph {i} of the article." for i in range(6))]
+
+
+def test_badly_nested_pages_take_time_in_proportion():
+    # Corrupted on purpose: nothing is closed, and what is closed was never opened.
+    html = "".join(f"<div class='c{i}'>text {i}</b></li><li>" for i in range(20_000))
+    began = time.process_time()
+    assert html_text.main_text(html, []).count("text") == 20_000
+    assert time.process_time() - began < 5

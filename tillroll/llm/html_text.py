@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -29,6 +30,8 @@ DROPPED_WORDS = frozenset(
     "share sharing social comment comments commentlist respond reply replies disqus cookie cookies consent gdpr "
     "notice notices popup modal overlay newsletter subscribe subscription signup login pagination pager toolbar "
     "skip".split())
+#: The same inside an article, whose header holds the title.
+DROPPED_IN_ARTICLES = DROPPED_WORDS - {"header"}
 COMMENT_WORDS = frozenset("comment comments commentlist respond reply replies disqus".split())
 #: Words in a class or id that mark the main text; comments often stand inside content and main, too.
 ARTICLE_WORDS = frozenset("article entry post story".split())
@@ -40,8 +43,8 @@ ENDED_BY = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({
             "option": ({"option"}, {"select"}), "body": ({"head"}, set())}
 
 
-#: The path of containers around a text, the text, its characters in links, and the number of links.
-Block = tuple[tuple[str, ...], str, int, int]
+#: The number of the innermost container around a text, the text, its characters in links, and the number of links.
+Block = tuple[int, str, int, int]
 
 
 def words_in(names: str) -> set[str]:
@@ -58,6 +61,20 @@ class Suspect:
     main: bool = False  # holds a main heading or a container named as main text
 
 
+class Element(NamedTuple):
+    """An open element, and what the names of those around it and its own say."""
+
+    tag: str
+    container: int
+    dropped: bool
+    article: bool = False  # one of ARTICLE_WORDS
+    main: bool = False  # one of MAIN_WORDS
+    titled: bool = False  # part of an article or of the main element, whose headers hold the title
+
+
+OUTSIDE = Element("", 0, False)
+
+
 class PageReader(HTMLParser):
     """Reads a page into blocks of text.
 
@@ -67,30 +84,53 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.wrappers = wrappers
         self.suspects: list[Suspect] = []
-        self.open: list[tuple[str, str, bool]] = []
+        self.open: list[Element] = []
+        #: Containers: elements with equal tags and classes in the same container count as one. Number 0 is the page.
+        self.parents, self.labels = [0], [""]
+        self.numbers: dict[tuple[int, str], int] = {}
         #: For each open element that is dropped, the number of the suspect that its text counts for, or -1.
         self.dropped: list[int] = []
         self.blocks: list[Block] = []
+        self.tags: Counter[str] = Counter()  # of open elements
         self.text: list[str] = []
         self.linked = self.links = self.in_link = 0
 
+    @property
+    def inside(self) -> Element:
+        return self.open[-1] if self.open else OUTSIDE
+
+    def container(self, label: str) -> int:
+        """The number of the container with this label here."""
+        parent = self.inside.container
+        if not label:
+            return parent
+        number = self.numbers.setdefault((parent, label), len(self.parents))
+        if number == len(self.parents):
+            self.parents.append(parent)
+            self.labels.append(label)
+        return number
+
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((tuple(label for _, label, _ in self.open if label), text, self.linked, self.links))
+            self.blocks.append((self.inside.container, text, self.linked, self.links))
         self.text, self.linked, self.links = [], 0, self.in_link
 
     def pop_to(self, at: int) -> None:
         self.end_block()
-        if n := sum(drop for _, _, drop in self.open[at:]):
+        if n := sum(e.dropped for e in self.open[at:]):
             del self.dropped[-n:]
+        for e in self.open[at:]:
+            self.tags[e.tag] -= 1
         del self.open[at:]
 
     def end_open(self, ends: set[str], fences: set[str]) -> None:
+        if not any(self.tags[t] for t in ends):
+            return None
         for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in ends:
+            if self.open[at].tag in ends:
                 return self.pop_to(at)
-            if self.open[at][0] in fences:
+            if self.open[at].tag in fences:
                 return None
 
     def speaks_against(self, tag: str, has: dict[str, str | None]) -> bool:
@@ -99,10 +139,9 @@ class PageReader(HTMLParser):
             return False
         if tag != "section" and tag not in HEADINGS or not DROPPED_WORDS.isdisjoint(words_in(has.get("class") or "")):
             return True
-        around = {word for _, label, _ in self.open for word in label.split(".")}
-        if not ARTICLE_WORDS.isdisjoint(around):
+        if self.inside.article:
             return False
-        return words_in(has.get("id") or "") <= COMMENT_WORDS or tag == "section" and MAIN_WORDS.isdisjoint(around)
+        return words_in(has.get("id") or "") <= COMMENT_WORDS or tag == "section" and not self.inside.main
 
     def drop(self, never: bool, suspect: bool, words: set[str]) -> bool:
         """Note a new element, and tell whether it is dropped."""
@@ -128,32 +167,44 @@ class PageReader(HTMLParser):
         has = dict(attrs)
         names = f"{has.get('class') or ''} {has.get('id') or ''}"
         words = words_in(names) if names != " " else set()
+        around = self.inside
+        article = tag == "article" or not ARTICLE_WORDS.isdisjoint(words)
+        main = article or tag == "main" or not MAIN_WORDS.isdisjoint(words)
+        # The header of a page is dropped; that of an article holds its title.
+        titled = around.titled or article or tag == "main"
         never = (tag in DROPPED_TAGS or has.get("role") in DROPPED_ROLES or "hidden" in has
-                 or tag == "header" and not any(t == "article" for t, _, _ in self.open))
+                 or "display:none" in (has.get("style") or "").replace(" ", "").lower() or tag == "header" and not titled)
         suspect = (tag == "form" or has.get("role") == "form"
-                   or not words.isdisjoint(DROPPED_WORDS) and self.speaks_against(tag, has))
+                   or not words.isdisjoint(DROPPED_IN_ARTICLES if titled else DROPPED_WORDS) and self.speaks_against(tag, has))
         if tag in INLINE:
             if self.drop(never, suspect, words):
-                self.open.append((tag, "", True))
+                self.open.append(self.inside._replace(tag=tag, dropped=True))
+                self.tags[tag] += 1
             return
         self.end_block()
-        if self.open and self.open[-1][0] == "p":
+        if self.inside.tag == "p":
             self.pop_to(len(self.open) - 1)
         if tag in ENDED_BY:
             self.end_open(*ENDED_BY[tag])
         label = "" if tag in ("html", "body", "p") else ".".join([tag, *sorted(words)])
-        self.open.append((tag, label, self.drop(never, suspect, words)))
-        if self.dropped and self.dropped[-1] >= 0 and not suspect and (tag == "h1" or not MAIN_WORDS.isdisjoint({tag, *words})):
+        around = self.inside
+        self.open.append(Element(tag, self.container(label), self.drop(never, suspect, words),
+                                 around.article or article and label != "", around.main or main and label != "", titled))
+        self.tags[tag] += 1
+        if self.dropped and self.dropped[-1] >= 0 and not suspect and (tag == "h1" or main):
             self.suspects[self.dropped[-1]].main = True
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.in_link = 0
+        if not self.tags[tag]:
+            return
         for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
+            if self.open[at].tag == tag:
                 if tag in INLINE:
-                    del self.dropped[sum(drop for _, _, drop in self.open[:at])]
+                    del self.dropped[sum(e.dropped for e in self.open[:at])]
                     del self.open[at]
+                    self.tags[tag] -= 1
                 else:
                     self.pop_to(at)
                 return
@@ -166,9 +217,45 @@ class PageReader(HTMLParser):
             self.suspects[self.dropped[-1]].unlinked += len(" ".join(data.split()))
 
 
-def unlinked(blocks: list[Block]) -> int:
-    """Characters that aren't links."""
-    return sum(max(0, len(text) - linked) for _, text, linked, _ in blocks)
+class Page:
+    """The blocks of a page, and what each container holds with all that are in it."""
+
+    def __init__(self, reader: PageReader) -> None:
+        self.blocks, self.parents, self.labels, self.numbers = reader.blocks, reader.parents, reader.labels, reader.numbers
+        self.unlinked = [0] * len(self.parents)  # characters that aren't links
+        self.menu = [0] * len(self.parents)  # links in blocks that are mostly links
+        self.depth = [0] * len(self.parents)
+        for container, text, linked, links in self.blocks:
+            self.unlinked[container] += max(0, len(text) - linked)
+            self.menu[container] += links if 2 * linked > len(text) else 0
+        for inner in range(len(self.parents) - 1, 0, -1):
+            self.unlinked[self.parents[inner]] += self.unlinked[inner]
+            self.menu[self.parents[inner]] += self.menu[inner]
+        for inner in range(1, len(self.parents)):
+            self.depth[inner] = self.depth[self.parents[inner]] + 1
+
+    def path(self, container: int) -> str:
+        """The labels on the way to a container; empty for the whole page."""
+        labels = []
+        while container:
+            labels.append(self.labels[container])
+            container = self.parents[container]
+        return "/".join(reversed(labels))
+
+    def find(self, path: str) -> int | None:
+        """The container with this path, if the page has it."""
+        at: int | None = 0
+        for label in path.split("/"):
+            at = self.numbers.get((at, label)) if at is not None else None
+        return at
+
+    def text(self, container: int) -> str:
+        """All blocks in a container, in page order."""
+        inside = [False] * len(self.parents)
+        inside[container] = True
+        for inner in range(container + 1, len(self.parents)):
+            inside[inner] = inside[self.parents[inner]]
+        return "\n".join(text for at, text, _, _ in self.blocks if inside[at])
 
 
 def find_wrappers(suspects: list[Suspect], rest: int) -> frozenset[int]:
@@ -189,7 +276,7 @@ def find_wrappers(suspects: list[Suspect], rest: int) -> frozenset[int]:
     return frozenset(found)
 
 
-def read_blocks(html: str) -> list[Block]:
+def read_page(html: str) -> Page:
     """The blocks of a page without menus, notices and the like; a page with wrappers is read again with them."""
     def read(wrappers: frozenset[int]) -> PageReader:
         reader = PageReader(wrappers)
@@ -198,56 +285,47 @@ def read_blocks(html: str) -> list[Block]:
         reader.end_block()
         return reader
 
-    page = read(frozenset())
-    wrappers = find_wrappers(page.suspects, unlinked(page.blocks))
-    return read(wrappers).blocks if wrappers else page.blocks
-
-
-def below(blocks: list[Block], path: tuple[str, ...]) -> list[Block]:
-    return [b for b in blocks if b[0][:len(path)] == path]
+    reader = read(frozenset())
+    page = Page(reader)
+    wrappers = find_wrappers(reader.suspects, page.unlinked[0])
+    return Page(read(wrappers)) if wrappers else page
 
 
-def widened(blocks: list[Block], path: tuple[str, ...]) -> tuple[str, ...]:
-    """The outermost container around ``path`` that adds text but no menu.
+def widened(page: Page, container: int) -> int:
+    """The outermost container around this one that adds text but no menu.
 
     Blocks that are mostly links make a menu if they have over two links together; fewer may name an author."""
-    best = path
-    inner, links = path, 0
-    for depth in range(len(path) - 1, -1, -1):
-        outer = path[:depth]
-        added = [b for b in blocks if b[0][:depth] == outer and b[0][:depth + 1] != inner]
-        links += sum(n for _, text, linked, n in added if 2 * linked > len(text))
-        if links > 2:
+    best = inner = container
+    while inner:
+        outer = page.parents[inner]
+        if page.menu[outer] - page.menu[container] > 2:
             break
-        if unlinked(added):
+        if page.unlinked[outer] > page.unlinked[inner]:
             best = outer
         inner = outer
     return best
 
 
-def best_container(blocks: list[Block]) -> tuple[str, ...]:
-    """The path of the container that most likely holds the main text; empty for the whole page.
+def best_container(page: Page) -> int:
+    """The container that most likely holds the main text; 0 for the whole page.
 
-    A container scores the characters below it that aren't links. Of those with half of the page's
+    A container scores the characters in it that aren't links. Of those with half of the page's
     score, the outermost that is named as main text wins; else the innermost with four fifths. From
     there it goes outwards, so that titles and introductions beside the container stay."""
-    score: Counter[tuple[str, ...]] = Counter()
-    for path, text, linked, _ in blocks:
-        for depth in range(len(path) + 1):
-            score[path[:depth]] += max(0, len(text) - linked)
-    whole = score[()]
+    whole = page.unlinked[0]
     if not whole:
-        return ()
-    named = [p for p, n in score.items() if p and 2 * n >= whole and not MAIN_WORDS.isdisjoint(p[-1].split("."))]
+        return 0
+    likely = [c for c in range(1, len(page.parents)) if 2 * page.unlinked[c] >= whole]
+    named = [c for c in likely if not MAIN_WORDS.isdisjoint(page.labels[c].split("."))]
     if named:
-        return widened(blocks, min(named, key=len))
-    return widened(blocks, max((p for p, n in score.items() if 5 * n >= 4 * whole), key=len))
+        return widened(page, min(named, key=page.depth.__getitem__))
+    return widened(page, max((c for c in [0, *likely] if 5 * page.unlinked[c] >= 4 * whole), key=page.depth.__getitem__))
 
 
 def votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = Counter((host, "/".join(best_container(blocks))) for host, html in zip(batch["host"], batch["html"])
-                        if (blocks := read_blocks(html)))
+        found = Counter((host, page.path(best_container(page))) for host, html in zip(batch["host"], batch["html"])
+                        if (page := read_page(html)).blocks)
         yield pd.DataFrame([(h, p, n) for (h, p), n in found.items()], columns=["host", "path", "votes"])
 
 
@@ -255,14 +333,14 @@ def main_text(html: str, winners: list[str]) -> str:
     """The text below the first winning path that holds most of the page's unlinked text, else below its own best one.
 
     Where the whole page wins, the host has no common container, so the page's own best one is taken."""
-    blocks = read_blocks(html)
+    page = read_page(html)
     for path in winners:
         if not path:
             break
-        at = tuple(path.split("/"))
-        if 2 * unlinked(below(blocks, at)) > unlinked(blocks):
-            return "\n".join(b[1] for b in below(blocks, widened(blocks, at)))
-    return "\n".join(b[1] for b in below(blocks, best_container(blocks)))
+        at = page.find(path)
+        if at is not None and 2 * page.unlinked[at] > page.unlinked[0]:
+            return page.text(widened(page, at))
+    return page.text(best_container(page))
 
 
 def extract_main_text(pages: DataFrame, least_share: float = 0.05, salts: int = 32) -> DataFrame:
