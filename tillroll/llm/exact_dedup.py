@@ -20,6 +20,7 @@ def exact_copies(docs: DataFrame, salts: int = 64, digest: Callable[[Column], Co
     Copies are combined three times, each time by digest and full content: within a task (Spark's
     partial aggregation), within one of ``salts`` parts of a digest group, and across the parts.
     At most ``salts`` rows for each text length meet in the last step, however many copies there are.
+    Texts whose digest occurs once have nothing to be compared with and take no part in it.
 
     Returns doc_id, keep_id (of the copy with the most characters, then the smallest id),
     group_size, kept, and digest. A null text counts as empty, so null, empty and blank texts form
@@ -30,9 +31,12 @@ def exact_copies(docs: DataFrame, salts: int = 64, digest: Callable[[Column], Co
     rows = docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).alias("length"), content.alias("content"))
     rows = rows.select("doc_id", "length", "content", digest(F.col("content")).alias("digest"),
                        bucket_of(salts, "doc_id").alias("salt"))
-    parts = (rows.groupBy("digest", "salt", "content", "length")
-             .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
+    members = rows.drop("content").checkpoint()
     same_digest = Window.partitionBy("digest")
+    shared = (members.groupBy("digest", "salt").count().withColumn("count", F.sum("count").over(same_digest))
+              .where("count > 1").select("digest", "salt"))
+    parts = (rows.join(shared, ["digest", "salt"], "left_semi").groupBy("digest", "salt", "content", "length")
+             .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
     same_text = Window.partitionBy("digest", "content")
     groups = parts.select(
         "digest", "salt", "length",
@@ -41,12 +45,14 @@ def exact_copies(docs: DataFrame, salts: int = 64, digest: Callable[[Column], Co
         # The content is needed further on only where different texts share a digest.
         F.when(F.min("content").over(same_digest) != F.max("content").over(same_digest), F.col("content"))
         .alias("only_content")).checkpoint()
-    members = rows.select("doc_id", "digest", "salt", "length", "content").alias("m")
     g = groups.alias("g")
     match = ((F.col("m.digest") == F.col("g.digest")) & (F.col("m.salt") == F.col("g.salt"))
              & (F.col("m.length") == F.col("g.length")))
     if not groups.where("only_content IS NOT NULL").isEmpty():
+        members = rows
         match &= F.col("g.only_content").isNull() | (F.col("g.only_content") == F.col("m.content"))
-    return members.join(g, match).select(
-        "m.doc_id", "g.keep_id", "g.group_size", F.col("m.doc_id").eqNullSafe(F.col("g.keep_id")).alias("kept"),
-        "m.digest")
+    alone = F.col("g.digest").isNull()
+    keep_id = F.when(alone, F.col("m.doc_id")).otherwise(F.col("g.keep_id"))
+    return members.alias("m").join(g, match, "left").select(
+        "m.doc_id", keep_id.alias("keep_id"), F.coalesce("g.group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.col("m.doc_id").eqNullSafe(keep_id).alias("kept"), "m.digest")
