@@ -207,6 +207,8 @@ class TransactionStages:
     cleaned: DataFrame
     #: The cleaned lines whose sale time was read from the feed, not filled in.
     dated: DataFrame
+    #: The cleaned lines with ``sent_price``, the price before filling and capping.
+    with_sent_price: DataFrame
 
 
 FENCE_PROBS = [0.25, 0.75, 0.05, 0.95]
@@ -262,7 +264,7 @@ def transaction_stages(raw: DataFrame) -> TransactionStages:
         "customer_id", "product_id",
         F.coalesce(F.col("quantity"), F.col("_med_q")).alias("quantity"),
         F.coalesce(F.col("unit_price"), F.col("_med_p")).alias("unit_price"),
-        "store_location", "is_holiday",
+        "store_location", "is_holiday", F.col("unit_price").alias("sent_price"),
     )
 
     # Second pass, on the histograms: missing values become the median, then interquartile fences.
@@ -276,7 +278,7 @@ def transaction_stages(raw: DataFrame) -> TransactionStages:
         "transaction_id", "transaction_date", "_dated", "customer_id", "product_id",
         _cap("quantity", "q").alias("quantity"),
         _cap("unit_price", "p").alias("unit_price"),
-        "store_location", "is_holiday",
+        "store_location", "is_holiday", "sent_price",
     )
 
     # Third pass, on the price histogram: range of the capped price.
@@ -291,7 +293,8 @@ def transaction_stages(raw: DataFrame) -> TransactionStages:
     columns = ["transaction_id", "transaction_date", "customer_id", "product_id", "quantity", "unit_price",
                "store_location", "is_holiday", "normalized_unit_price"]
     return TransactionStages(raw, deduped, dense, parsed, round1, filled, fences, capped, price_range,
-                             done.select(columns), done.where("_dated").select(columns))
+                             done.select(columns), done.where("_dated").select(columns),
+                             done.select(*columns, "sent_price"))
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:

@@ -133,3 +133,61 @@ def products_bought_together(lines: DataFrame) -> DataFrame:
             / (F.col("baskets_a").cast("double") * F.col("baskets_b")))
     return with_scalars(pairs, baskets).select("product_a", "product_b", "baskets_together", "baskets_a", "baskets_b",
                                                lift.alias("lift"))
+
+
+#: Days without a purchase after which a customer counts as lost, and purchases that tell as much as the average.
+CHURN_DAYS, PRIOR_CUSTOMERS = 120, 20
+
+
+def churn_forecast(dated: DataFrame, customers: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
+    """The risk that a registered customer buys nothing for ``days`` days, and a test of the forecast on the last ``days``.
+
+    Customers are alike if their last purchase lies equally many months back and they bought on equally many days. The
+    risk of such a group is the share of it that lapsed one period earlier, drawn towards the share of all customers where
+    the group is small. So a forecast only looks at what was known when its period began."""
+    lines = dated.select("customer_id", F.to_date("transaction_date").alias("_day")).distinct().join(
+        customers.select("customer_id"), "customer_id", "left_semi")
+    lines = materialize(lines)
+    age = F.datediff("_as_of", "_day")
+    origins = range(3)  # now, and one and two periods ago
+
+    def known(origin: int) -> Column:
+        return F.when(F.col("_age") >= origin * days, F.col("_age") - origin * days)
+
+    buyers = lines.crossJoin(F.broadcast(lines.agg(F.max("_day").alias("_as_of")))).withColumn("_age", age).groupBy("customer_id").agg(
+        *[F.floor(F.min(known(o)) / 30).alias(f"_recency{o}") for o in origins],
+        *[F.least(F.count(known(o)), F.lit(6)).alias(f"_count{o}") for o in origins],
+        *[(F.count_if(F.floor(F.col("_age") / days) == o - 1) == 0).alias(f"_lapsed{o}") for o in origins[1:]])
+    buyers = materialize(buyers)
+
+    def with_risk(rows: DataFrame, origin: int, name: str) -> DataFrame:
+        """Risks at an origin, by what became of the customers of the period before."""
+        past = buyers.where(F.col(f"_count{origin + 1}") > 0)
+        lapsed = F.col(f"_lapsed{origin + 1}").cast("double")
+        overall = past.agg(F.coalesce(F.avg(lapsed), F.lit(0.5)).alias("_overall"))
+        groups = past.groupBy(F.col(f"_recency{origin + 1}").alias(f"_recency{origin}"), F.col(f"_count{origin + 1}").alias(f"_count{origin}")).agg(
+            F.count("*").alias("_n"), F.sum(lapsed).alias("_gone"))
+        seen = F.coalesce("_n", F.lit(0))
+        risk = (F.coalesce("_gone", F.lit(0.0)) + PRIOR_CUSTOMERS * F.col("_overall")) / (seen + PRIOR_CUSTOMERS)
+        return with_scalars(rows.join(groups, [f"_recency{origin}", f"_count{origin}"], "left"), overall).withColumn(
+            name, F.when(F.col(f"_count{origin}") > 0, risk)).drop("_n", "_gone", "_overall")
+
+    return with_risk(with_risk(buyers, 1, "backtest_risk"), 0, "next_risk").select(
+        "customer_id", F.when(F.col("_count1") > 0, F.col("_lapsed1")).alias("lapsed"), "backtest_risk", "next_risk")
+
+
+def store_product_mix(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Units of each product in each store, against what the store would sell if it sold like the whole chain.
+
+    There is a row for every store and product, so also for what a store never sold. Lines without a store or with a
+    product that the catalogue lacks don't count."""
+    units = materialize(
+        lines.where("store_location IS NOT NULL").groupBy(F.lower("store_location").alias("store"), "product_id")
+        .agg(F.sum("quantity").cast("bigint").alias("units")).join(products.select("product_id"), "product_id", "left_semi"))
+    stores = units.groupBy("store").agg(F.sum("units").alias("_store"))
+    sold = units.groupBy("product_id").agg(F.sum("units").alias("_product"))
+    grid = with_scalars(stores.crossJoin(sold), units.agg(F.sum("units").alias("_all")))
+    expected = F.coalesce(F.try_divide(F.col("_store").cast("double") * F.col("_product"), F.col("_all").cast("double")), F.lit(0.0))
+    return (grid.join(units, ["store", "product_id"], "left").withColumn("expected_units", expected)
+            .select("store", "product_id", F.coalesce("units", F.lit(0)).cast("bigint").alias("units"), "expected_units",
+                    F.try_divide(F.coalesce("units", F.lit(0)).cast("double"), F.col("expected_units")).alias("mix_index")))

@@ -3,6 +3,7 @@
 * ``clean_raw_tables``     -- raw extracts -> four cleaned tables and the quality log.
 * ``build_feature_tables`` -- cleaned tables -> sales fact and customer, product, stock features.
 * ``publish_query_tables`` -- replace the four query tables analysts read, switching atomically.
+* ``place_purchase_orders`` -- orders for products at their reorder level, and products held back.
 * ``export_query_results`` -- run the fifteen business queries, save each, return a manifest.
 * ``validate_raw_tables``  -- check raw tables against their expected schemas and save a text report.
 
@@ -19,8 +20,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.ordering import materialize
 from ..operators import analytics as A
 from ..operators import quality as QL
+from ..operators.purchasing import purchase_orders
 from ..sources.files import write_table
 from ..sources.tables import RAW_TABLES, read_as_stored
 from .data import RetailData
@@ -140,6 +143,17 @@ def publish_query_tables(spark: SparkSession, raw_dir: str, warehouse_dir: str,
     return reduce(DataFrame.unionByName, parts)
 
 
+def place_purchase_orders(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
+    """Write ``purchase_orders`` for the procurement system and ``held_products`` for review, and return both.
+
+    A rerun replaces the orders, so none is placed twice."""
+    d = RetailData(spark, raw_dir)
+    rows = materialize(purchase_orders(d.raw("inventory"), d.products))
+    write_table(rows.where("status = 'order'").select("product_id", "order_units", "order_value"), os.path.join(out_dir, "purchase_orders"))
+    write_table(rows.where("status = 'held'").select("product_id", "reason"), os.path.join(out_dir, "held_products"))
+    return rows
+
+
 BUSINESS_QUERIES = [
     ("top_products_by_revenue", lambda d: A.top_products_by_revenue(d.lines)),
     ("top_categories_by_revenue", lambda d: A.top_categories_by_revenue(d.lines)),

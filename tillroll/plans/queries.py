@@ -16,9 +16,12 @@ from ..operators import features as FE
 from ..operators import insights as N
 from ..operators import measures as M
 from ..operators import planning as PL
+from ..operators import pricing as PR
+from ..operators import purchasing as PU
 from ..operators import quality as QL
 from ..operators import reports as R
 from ..streaming import feed as S
+from . import history as H
 from . import jobs as J
 from .data import RetailData
 
@@ -460,3 +463,37 @@ def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     return PL.products_bought_together(_d(spark, base_dir).transactions)
+
+
+def churn_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _d(spark, base_dir)
+    return PL.churn_forecast(d.dated_transactions, d.customers)
+
+
+def store_product_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _d(spark, base_dir)
+    return PL.store_product_mix(d.transactions, d.products)
+
+
+# purchasing and pricing ------------------------------------------------------
+def purchase_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return J.place_purchase_orders(spark, base_dir, J.job_folder(spark, "purchasing"))
+
+
+def reorder_level_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _d(spark, base_dir)
+    return PU.reorder_level_backtest(d.raw("inventory"), d.dated_transactions)
+
+
+def discount_response(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _d(spark, base_dir)
+    return PR.discount_response(d.transaction_stages.with_sent_price, d.products)
+
+
+def misplaced_decimal_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _d(spark, base_dir)
+    return PR.misplaced_decimal_prices(d.raw("pos_transactions"), d.products)
+
+
+def load_sales_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return H.load_sales_history(_d(spark, base_dir).raw("pos_transactions"), J.job_folder(spark, "history"))
