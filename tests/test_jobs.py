@@ -9,6 +9,8 @@ from tillroll.plans import jobs as J
 from tillroll.plans import queries as Q
 from tillroll.plans.data import RetailData
 
+from .compare import mismatches
+
 
 def _sorted(df):
     return sorted(tuple(r) for r in df.collect())
@@ -35,6 +37,11 @@ def test_feature_tables_from_cleaned(spark, data_dir, scratch):
     counts = dict(J.build_feature_tables(spark, clean, os.path.join(scratch, "features")).collect())
     assert counts["sales"] == Q.clean_transactions(spark, base).count()
     assert counts["product_features"] == Q.product_features(spark, base).count()
+    # Queries give the same from the cleaned tables, without cleaning them again.
+    cleaned = J.read_clean(spark, clean)
+    for query in Q.store_ranking, Q.customer_rfm:
+        again, first = query(spark, cleaned), query(spark, base)
+        assert mismatches(again.columns, [tuple(r) for r in again.collect()], first.columns, [tuple(r) for r in first.collect()]) == []
 
 
 def test_publish_switches_views(spark, data_dir, scratch):

@@ -186,11 +186,11 @@ def correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     with fewer than two such rows or when either column is constant over them; otherwise a column's
     correlation with itself is 1.
 
-    The rows are read twice: once for the means, once for sums of products of the values less
-    their means, which stay well conditioned. The second pass keeps the sums apart by which columns
+    The columns are stored once and read twice: for the means, then for sums of products of the values
+    less their means, which stay well conditioned. The second pass keeps the sums apart by which columns
     are null, so each pair can then add up those rows that it counts."""
     cols = list(cols)
-    values = df.select(*[F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(cols)])
+    values = materialize(df.select(*[F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(cols)]))
     at = range(len(cols))
     means = values.agg(*[F.avg(f"_{i}").alias(f"_m{i}") for i in at])
     centred = values.crossJoin(F.broadcast(means)).select(*[(F.col(f"_{i}") - F.col(f"_m{i}")).alias(f"_{i}") for i in at])

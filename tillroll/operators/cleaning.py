@@ -229,9 +229,9 @@ def _cap(col: str, prefix: str) -> Column:
     return F.when(low > F.col(f"{prefix}_upper"), F.col(f"{prefix}_p95")).otherwise(low)
 
 
-def _value_counts(df: DataFrame, col: str) -> DataFrame:
-    """Distinct values of ``col`` with their row counts (null is a value here)."""
-    return df.groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+def _value_counts(seen: DataFrame, col: str) -> DataFrame:
+    """Distinct values of ``col`` with the sums of their counts ``n`` (null is a value here)."""
+    return seen.groupBy(F.col(col).alias("v")).agg(F.sum("n").alias("n"))
 
 
 def _hist_percentile(v: Column, probs, n: Column) -> Column:
@@ -240,20 +240,18 @@ def _hist_percentile(v: Column, probs, n: Column) -> Column:
 
 def transaction_stages(raw: DataFrame) -> TransactionStages:
     lines = raw.select(*POS_LINE_COLUMNS)
-    # Every statistic below (and the audit counts) reads the deduplicated lines. Materialise them
-    # once: otherwise each statistic pushes its own filter below the dedup and the feed is
-    # shuffled once per statistic.
-    deduped = materialize(dedup_rows(lines))
+    deduped = dedup_rows(lines)
     dense = drop_sparse_rows(deduped, POS_LINE_COLUMNS)
     parsed = parse_timestamps(dense, "transaction_date")
 
-    # All statistics come from two small histograms (distinct value -> count) of quantity and
-    # price. Their size is set by the catalogue's price points and pack sizes, not by the number
-    # of lines, so the medians, fences, 5th/95th percentiles and the capped price range are
-    # exact and computed without another pass over the lines.
-    hq = materialize(_value_counts(dense, "quantity"))
-    hp = materialize(_value_counts(dense, "unit_price"))
-    latest = parsed.agg(F.max("transaction_date").alias("_latest"))
+    # All statistics come from one pass over the lines, which counts them by quantity and price and
+    # notes the latest sale. The size of that table is set by the catalogue's price points and pack
+    # sizes, not by the number of lines, so it is stored and the lines are not: the medians, fences,
+    # 5th/95th percentiles and the capped price range are exact and need no other pass.
+    seen = materialize(parsed.groupBy("quantity", "unit_price").agg(
+        F.count(F.lit(1)).alias("n"), F.max("transaction_date").alias("latest")))
+    hq, hp = _value_counts(seen, "quantity"), _value_counts(seen, "unit_price")
+    latest = seen.agg(F.max("latest").alias("_latest"))
     med_q = hq.where(F.col("v").isNotNull()).agg(_hist_percentile(F.col("v"), F.lit(0.5), F.col("n")).alias("_med_q"))
     med_p = hp.where(F.col("v").isNotNull()).agg(_hist_percentile(F.col("v"), F.lit(0.5), F.col("n")).alias("_med_p"))
     round1 = with_scalars(with_scalars(latest, med_q), med_p)

@@ -1,7 +1,8 @@
 """Entry points of the registered queries: each takes ``(spark, base_dir)``.
 
 ``base_dir`` is a folder holding the raw tables ``customers``, ``products``,
-``inventory`` and ``pos_transactions`` as Parquet. Each function builds the
+``inventory`` and ``pos_transactions`` as Parquet. Queries that need no more than cleaned tables also
+take ``jobs.read_clean(spark, clean_dir)`` in its place, and then clean nothing again. Each function builds the
 tables it needs with ``RetailData`` and returns a DataFrame (no action on the
 result; ordered scans checkpoint their layout while the plan is built).
 """
@@ -26,8 +27,8 @@ from . import jobs as J
 from .data import RetailData
 
 
-def _d(spark: SparkSession, base_dir: str) -> RetailData:
-    return RetailData(spark, base_dir)
+def _d(spark: SparkSession, base_dir: str | RetailData) -> RetailData:
+    return base_dir if isinstance(base_dir, RetailData) else RetailData(spark, base_dir)
 
 
 # cleaned tables --------------------------------------------------------------
