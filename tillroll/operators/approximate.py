@@ -27,7 +27,7 @@ def approx_unique_customers_by_store(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("lines"))
     small = est.where(F.col("_est") < EXACT_BELOW).select(F.col("store_location").alias("_s"))
     lines = sales.select("store_location", "customer_id")
-    small_lines = lines.join(F.broadcast(small), lines["store_location"].eqNullSafe(small["_s"]), "left_semi")
+    small_lines = lines.join(small, lines["store_location"].eqNullSafe(small["_s"]), "left_semi")
     exact = small_lines.groupBy(F.col("store_location").alias("_xs")).agg(
         F.countDistinct("customer_id").alias("_exact"))
     out = est.join(exact, est["store_location"].eqNullSafe(exact["_xs"]), "left").drop("_xs")
