@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.catalogue import append_missing_products
 from tillroll.functions.columns import parse_day, parse_sale_time
-from tillroll.sources.files import read_json_columns, read_json_records, read_pos_csv
+from tillroll.sources.files import read_pos_csv
+from tillroll.sources.json_documents import read_json_columns, read_json_records
 from tillroll.sources.schemas import RAW_POS
 
 
@@ -109,6 +111,56 @@ def test_json_documents_are_read_strictly(spark, scratch):
     assert [(r.product_id, r.cost_price) for r in read_json_columns(spark, columns).collect()] == [("p1", None), ("p2", "2")]
 
 
+#: Made-up names that look like the marks between elements.
+ODD_NAMES = ['a, "b"', "}, {", '\\', '\\",', "[{", "", None, "é,\n]", '{"0": "x"},']
+
+
+def test_large_json_documents_are_read_in_splits(spark, scratch):
+    rows = [{"product_id": f"p{i}", "product_name": ODD_NAMES[i % 9], "cost_price": str(i)} for i in range(1500)]
+    columns = {n: {str(i): r[n] for i, r in enumerate(rows) if r[n] is not None or i % 2} for n in rows[0]}
+    for name, document in ("records", rows), ("columns", {"empty": {}, **columns}):
+        with open(f"{scratch}/{name}.json", "w") as f:
+            json.dump(document, f, indent=1, ensure_ascii=False)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "30k")
+    try:
+        assert spark.read.text(f"{scratch}/records.json", lineSep=",").rdd.getNumPartitions() > 2
+        found = [read(spark, f"{scratch}/{name}.json").collect()
+                 for read, name in ((read_json_records, "records"), (read_json_columns, "columns"))]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    expected = sorted((r["product_id"], r["product_name"] or "", r["product_name"] is None, r["cost_price"]) for r in rows)
+    for result in found:
+        assert sorted((r.product_id, r.product_name or "", r.product_name is None, r.cost_price) for r in result) == expected
+
+
+@pytest.mark.parametrize("text", [
+    " ", "[", "[{}", "[{}],", "[{},]", "[,{}]", "[{},,{}]", "[{}],[{}]", "[{}]]", '[{"a": "b}]', '[{"a": "\\,"}]', "[1]", "{}",
+    '[{"a": 1,}]'])
+def test_invalid_record_documents_fail(spark, scratch, text):
+    with open(f"{scratch}/bad.json", "w") as f:
+        f.write(text)
+    with pytest.raises(Exception, match="JSON|Expecting|Extra|Invalid|Unterminated|Illegal"):
+        read_json_records(spark, f"{scratch}/bad.json").collect()
+
+
+@pytest.mark.parametrize("text", [
+    '{"a": {"0": 1}', '{"a": {"0": 1},}', '{"a": {"0": 1,}}', '{"a": {,"0": 1}}', '{,"a": {}}', '{"a": {"0": 1}},', '{"a": 1}',
+    '{"a": {"0": 1}}, {}', '{"a": {"0": 1, "b": {"0": 1}}', "[]"])
+def test_invalid_column_documents_fail(spark, scratch, text):
+    with open(f"{scratch}/bad.json", "w") as f:
+        f.write(text)
+    with pytest.raises(Exception, match="JSON|Expecting|Extra|Invalid|Unterminated|Illegal"):
+        read_json_columns(spark, f"{scratch}/bad.json").collect()
+
+
+def test_documents_without_rows(spark, scratch):
+    for text, read in ("", read_json_records), ("[ ]", read_json_records), ("{}", read_json_columns), ('{"a": {}}', read_json_columns):
+        with open(f"{scratch}/none.json", "w") as f:
+            f.write(text)
+        assert read(spark, f"{scratch}/none.json").collect() == []
+
+
 def test_a_date_followed_by_a_newline_is_no_date(spark):
     row = spark.sql("SELECT '2025-01-02\\n' d, '2025-01-02 03:04:05\\n' t")
     assert row.select(parse_day("d"), parse_sale_time("t")).first() == (None, None)
