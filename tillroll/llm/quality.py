@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import word_array
+from tillroll.llm.common import join_hot, word_array
 
 #: Each statistic that the rules compare, with the least spread that counts as usual. Without it, a
 #: group whose texts hardly vary would reject every text with one odd character.
@@ -69,47 +69,66 @@ def _cholesky(params: DataFrame, size: int) -> DataFrame:
     return params
 
 
-def minimum_covariance(points: DataFrame, group: str, statistics: dict[str, float], share: float = 0.75,
-                       steps: int = 3) -> DataFrame:
-    """Robust centre and covariance of each group's points: one row a group, with u_i and f_i_j.
+def _join_groups(points: DataFrame, params: DataFrame, group: str, most: int = 50_000) -> DataFrame:
+    """Join points to their group's row of figures, which is sent to all tasks unless there are over ``most`` groups."""
+    if params.count() <= most:
+        return points.join(F.broadcast(params), group, "left")
+    return join_hot(points, params, group, "doc_id", "left")
+
+
+def minimum_covariance(points: DataFrame, group: str, statistics: dict[str, float], prior: Row | None = None,
+                       prior_rows: int = 200, share: float = 0.75, steps: int = 3) -> DataFrame:
+    """Robust centre and covariance of each group's points: one row a group, with u_i, f_i_j, middle and scale.
 
     Starting from medians, each step keeps the ``share`` of points nearest to the present estimate
     and takes their mean and covariance, which shrinks the covariance's determinant. Distances are
-    scaled so that their median is that of normal data. The least spreads are added to the variances."""
+    scaled so that their median is that of normal data. The least spreads are added to the variances.
+
+    ``prior``, such a row for all groups together, counts like ``prior_rows`` points more in each group. So a
+    group of a few points is judged much like all, and the more it has, the more by itself."""
     names, p = list(statistics), len(statistics)
     pairs = [(i, j) for i in range(p) for j in range(i + 1)]
+    own = F.col("n") / (F.col("n") + (prior_rows if prior else 0))
+
+    def shrunk(name: str, value: float) -> Column:
+        return own * F.col(name) + (1 - own) * value if prior else F.col(name)
+
     params = points.groupBy(group).agg(*(F.percentile_approx(x, 0.5).alias(f"u_{i}") for i, x in enumerate(names)))
     for i, j in pairs:
         params = params.withColumn(f"f_{i}_{j}", F.lit(statistics[names[i]] if i == j else 0.0))
     normal_median = p * (1 - 2 / (9 * p)) ** 3
     for _ in range(steps):
-        params = params.checkpoint()
-        rows = points.join(params, group).select(group, *names, _squared(names, "u", "f").alias("d2"))
-        edge = rows.groupBy(group).agg(F.percentile_approx("d2", share).alias("edge"),
-                                       F.percentile_approx("d2", 0.5).alias("middle"))
-        near = rows.join(edge, group).where(F.col("d2") <= F.col("edge"))
+        rows = _join_groups(points, params.checkpoint(), group).select(
+            "doc_id", group, *names, _squared(names, "u", "f").alias("d2"))
+        edge = rows.groupBy(group).agg(F.percentile_approx("d2", share).alias("edge")).checkpoint()
+        near = _join_groups(rows, edge, group).where(F.col("d2") <= F.col("edge"))
         params = near.groupBy(group).agg(
-            *(F.avg(x).alias(f"u_{i}") for i, x in enumerate(names)),
+            F.count("*").alias("n"), *(F.avg(x).alias(f"u_{i}") for i, x in enumerate(names)),
             *(F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i, j in pairs))
         for i, x in enumerate(names):
             params = params.withColumn(f"c_{i}_{i}", F.col(f"c_{i}_{i}") + statistics[x] ** 2)
+        if prior:
+            params = params.withColumns({f"u_{i}": shrunk(f"u_{i}", prior[f"u_{i}"]) for i in range(p)} | {
+                f"c_{i}_{j}": shrunk(f"c_{i}_{j}", sum(prior[f"f_{i}_{k}"] * prior[f"f_{j}_{k}"] for k in range(j + 1)))
+                for i, j in pairs})
         params = _cholesky(params, p).select(group, *(f"u_{i}" for i in range(p)), *(f"f_{i}_{j}" for i, j in pairs))
     params = params.checkpoint()
-    scale = (points.join(params, group).groupBy(group)
-             .agg(F.percentile_approx(_squared(names, "u", "f"), 0.5).alias("middle")))
+    middle = (_join_groups(points, params, group).groupBy(group)
+              .agg(F.count("*").alias("n"), F.log(F.percentile_approx(_squared(names, "u", "f"), 0.5) + 1e-9).alias("middle"))
+              .withColumn("middle", shrunk("middle", prior and prior["middle"])).drop("n"))
     # Only ever widen: the least spreads already make tight groups look closer than normal data.
-    return params.join(scale, group).withColumn("scale", F.greatest(F.lit(1.0), F.col("middle") / normal_median))
+    return params.join(middle, group).withColumn("scale", F.greatest(F.lit(1.0), F.exp("middle") / normal_median))
 
 
-def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, min_group: int = 200,
+def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, prior_rows: int = 200,
                   deviations: float = 3.5) -> DataFrame:
     """Reject short or repetitive texts, then texts that are outliers in their language and source.
 
     The second rule compares vectors of mean word length (log) and the shares of symbols, repeated
     lines, repeated words and words in capitals (square roots) by Mahalanobis distance from a
     minimum-covariance-determinant estimate of texts that pass the first rule. The limit is the
-    distance that normal data exceed by ``deviations`` standard deviations. Groups of fewer than
-    ``min_group`` such texts are judged together.
+    distance that normal data exceed by ``deviations`` standard deviations. Each group has its own
+    estimate, in which that of all texts counts like ``prior_rows`` texts more.
 
     Returns doc_id, the counts of ``text_counts``, base_failed, distance and kept. A null text
     counts as empty and fails; null languages and sources are values of their own. Rows that repeat
@@ -124,14 +143,13 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.
         "symbols": root("n_symbols", F.col("word_chars")), "dup_lines": root("n_dup_lines", F.col("n_lines")),
         "repeats": root("n_repeat_words", words), "capitals": root("n_capitals", words),
         "own": F.to_json(F.struct("lang", "source"))}).drop("lang", "source").checkpoint()
-    usual = rows.where(~F.col("base_failed"))
-    large = usual.groupBy("own").count().where(F.col("count") >= min_group).select("own", F.col("own").alias("group"))
-    grouped = lambda df: df.join(large, "own", "left").withColumn("group", F.coalesce("group", F.lit("")))
-    params = minimum_covariance(grouped(usual).select("group", *STATISTICS), "group", STATISTICS)
+    usual = rows.where(~F.col("base_failed")).select("doc_id", "own", *STATISTICS)
+    prior = minimum_covariance(usual.withColumn("own", F.lit("")), "own", STATISTICS).first()
+    params = minimum_covariance(usual, "own", STATISTICS, prior, prior_rows).checkpoint()
     p = len(STATISTICS)
     limit = p * (1 - 2 / (9 * p) + deviations * (2 / (9 * p)) ** 0.5) ** 3
     distance = _squared(list(STATISTICS), "u", "f") / F.col("scale")
-    return grouped(rows).join(params, "group", "left").select(
+    return _join_groups(rows, params, "own").select(
         *(c for c in counts.columns if c not in ("lang", "source")), "base_failed",
         F.sqrt(distance).alias("distance"), *STATISTICS,
         (~F.col("base_failed") & F.coalesce(distance <= limit, F.lit(True))).alias("kept"))
