@@ -12,6 +12,8 @@ from tillroll.llm.common import join_hot, word_array
 #: Each statistic that the rules compare, with the least spread that counts as usual. Without it, a
 #: group whose texts hardly vary would reject every text with one odd character.
 STATISTICS = {"word_length": 0.15, "symbols": 0.06, "dup_lines": 0.2, "repeats": 0.25, "capitals": 0.12}
+#: Groups whose figures are sent to all tasks: some 10 MB.
+MOST_SENT = 50_000
 
 
 def text_counts(docs: DataFrame, *keep: str) -> DataFrame:
@@ -69,9 +71,9 @@ def _cholesky(params: DataFrame, size: int) -> DataFrame:
     return params
 
 
-def _join_groups(points: DataFrame, params: DataFrame, group: str, most: int = 50_000) -> DataFrame:
-    """Join points to their group's row of figures, which is sent to all tasks unless there are over ``most`` groups."""
-    if params.count() <= most:
+def _join_groups(points: DataFrame, params: DataFrame, group: str, groups: int) -> DataFrame:
+    """Join points to their group's row of figures, which is sent to all tasks unless there are too many ``groups``."""
+    if groups <= MOST_SENT:
         return points.join(F.broadcast(params), group, "left")
     return join_hot(points, params, group, "doc_id", "left")
 
@@ -97,11 +99,13 @@ def minimum_covariance(points: DataFrame, group: str, statistics: dict[str, floa
     for i, j in pairs:
         params = params.withColumn(f"f_{i}_{j}", F.lit(statistics[names[i]] if i == j else 0.0))
     normal_median = p * (1 - 2 / (9 * p)) ** 3
+    params = params.checkpoint()
+    groups = params.count()
     for _ in range(steps):
-        rows = _join_groups(points, params.checkpoint(), group).select(
+        rows = _join_groups(points, params, group, groups).select(
             "doc_id", group, *names, _squared(names, "u", "f").alias("d2"))
-        edge = rows.groupBy(group).agg(F.percentile_approx("d2", share).alias("edge")).checkpoint()
-        near = _join_groups(rows, edge, group).where(F.col("d2") <= F.col("edge"))
+        edge = rows.groupBy(group).agg(F.percentile_approx("d2", share).alias("edge"))
+        near = _join_groups(rows, edge, group, groups).where(F.col("d2") <= F.col("edge"))
         params = near.groupBy(group).agg(
             F.count("*").alias("n"), *(F.avg(x).alias(f"u_{i}") for i, x in enumerate(names)),
             *(F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i, j in pairs))
@@ -111,9 +115,8 @@ def minimum_covariance(points: DataFrame, group: str, statistics: dict[str, floa
             params = params.withColumns({f"u_{i}": shrunk(f"u_{i}", prior[f"u_{i}"]) for i in range(p)} | {
                 f"c_{i}_{j}": shrunk(f"c_{i}_{j}", sum(prior[f"f_{i}_{k}"] * prior[f"f_{j}_{k}"] for k in range(j + 1)))
                 for i, j in pairs})
-        params = _cholesky(params, p).select(group, *(f"u_{i}" for i in range(p)), *(f"f_{i}_{j}" for i, j in pairs))
-    params = params.checkpoint()
-    middle = (_join_groups(points, params, group).groupBy(group)
+        params = _cholesky(params, p).select(group, *(f"u_{i}" for i in range(p)), *(f"f_{i}_{j}" for i, j in pairs)).checkpoint()
+    middle = (_join_groups(points, params, group, groups).groupBy(group)
               .agg(F.count("*").alias("n"), F.log(F.percentile_approx(_squared(names, "u", "f"), 0.5) + 1e-9).alias("middle"))
               .withColumn("middle", shrunk("middle", prior and prior["middle"])).drop("n"))
     # Only ever widen: the least spreads already make tight groups look closer than normal data.
@@ -149,7 +152,7 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.
     p = len(STATISTICS)
     limit = p * (1 - 2 / (9 * p) + deviations * (2 / (9 * p)) ** 0.5) ** 3
     distance = _squared(list(STATISTICS), "u", "f") / F.col("scale")
-    return _join_groups(rows, params, "own").select(
+    return _join_groups(rows, params, "own", params.count()).select(
         *(c for c in counts.columns if c not in ("lang", "source")), "base_failed",
         F.sqrt(distance).alias("distance"), *STATISTICS,
         (~F.col("base_failed") & F.coalesce(distance <= limit, F.lit(True))).alias("kept"))
