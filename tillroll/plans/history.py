@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import parse_sale_time
 from ..sources.schemas import POS_LINE_COLUMNS, RAW_POS
-from ..streaming.feed import line_key
+from ..streaming.feed import deal_by_month, exists, line_key, lines_by_month
 
 #: Folder column of the history; lines without a readable sale time have a folder of their own.
 SALE_MONTH = "sale_month"
@@ -18,8 +18,7 @@ HISTORY_SCHEMA = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in R
 
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
     """All lines loaded so far, each with its first arrival; empty before the first load."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(history_dir)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    if not exists(spark, history_dir):
         return spark.createDataFrame([], HISTORY_SCHEMA)
     return spark.read.schema(HISTORY_SCHEMA).parquet(history_dir)
 
@@ -30,18 +29,18 @@ def add_to_history(arrived: DataFrame, history_dir: str) -> None:
     A line is known by all its columns but the arrival, so lines sent again, and days loaded again, add nothing. Only
     the months of the new lines are read, and only those with something new get another file. If a load fails, run
     it again: what it had added is known by then. Load older days first."""
-    spark = arrived.sparkSession
-    month = F.date_format(parse_sale_time("transaction_date"), "yyyy-MM")
-    lines = (arrived.withColumn("line_key", line_key()).groupBy("line_key", *POS_LINE_COLUMNS)
-             .agg(F.min("received_at").alias("received_at")).withColumn(SALE_MONTH, month))
-    months = [r[0] for r in arrived.select(month).distinct().collect()]
-    concerned = F.col(SALE_MONTH).isin([m for m in months if m is not None])
-    if None in months:
-        concerned |= F.col(SALE_MONTH).isNull()
-    known = read_history(spark, history_dir).where(concerned).select("line_key")
-    new = lines.join(known, "line_key", "left_anti").select(*RAW_POS.fieldNames(), "line_key", SALE_MONTH)
-    # Dealt out by time, so that a month takes as many tasks as it has data, and few files.
-    new.repartitionByRange(SALE_MONTH, "transaction_date").write.mode("append").partitionBy(SALE_MONTH).parquet(history_dir)
+    lines = arrived.withColumn(SALE_MONTH, F.date_format(parse_sale_time("transaction_date"), "yyyy-MM"))
+    months = lines_by_month(lines)
+    # Dealt out by month and content, so repeats meet where their month is written.
+    new = (deal_by_month(lines, months, POS_LINE_COLUMNS).groupBy(SALE_MONTH, "_file", *POS_LINE_COLUMNS)
+           .agg(F.min("received_at").alias("received_at")).withColumn("line_key", line_key()))
+    if exists(arrived.sparkSession, history_dir):
+        concerned = F.col(SALE_MONTH).isin([m for m in months if m is not None])
+        if None in months:
+            concerned |= F.col(SALE_MONTH).isNull()
+        known = read_history(arrived.sparkSession, history_dir).where(concerned).select("line_key")
+        new = new.join(known, "line_key", "left_anti").repartition(SALE_MONTH, "_file")
+    new.select(*RAW_POS.fieldNames(), "line_key", SALE_MONTH).write.mode("append").partitionBy(SALE_MONTH).parquet(history_dir)
 
 
 def arrivals_by_month(history: DataFrame) -> DataFrame:
