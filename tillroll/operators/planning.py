@@ -105,8 +105,9 @@ def missed_refills(dated: DataFrame, customers: DataFrame, least_days: int = REF
 
 def cohort_retention(dated: DataFrame, customers: DataFrame) -> DataFrame:
     """Of the registered customers who first bought in a month, how many bought in each month since."""
-    active = dated.select("customer_id", F.trunc("transaction_date", "month").alias("_month")).join(
-        customers.select("customer_id"), "customer_id", "left_semi").distinct()
+    # Down to one row for each month first, so the walk-in account has few rows in the join.
+    active = dated.select("customer_id", F.trunc("transaction_date", "month").alias("_month")).distinct().join(
+        customers.select("customer_id"), "customer_id", "left_semi")
     first = F.min("_month").over(Window.partitionBy("customer_id"))
     since = F.months_between("_month", "_cohort").cast("bigint")
     counts = (active.withColumn("_cohort", first).groupBy("_cohort", since.alias("months_since"))
