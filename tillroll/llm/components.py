@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,14 +17,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     around its smallest id. Returns id and component for every id that has an edge to another."""
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
     edges, before = edges.checkpoint(), None
+    lowest = F.min("b").over(Window.partitionBy("a"))
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(low, "a")
-        edges = (small.select("a", F.col("low").alias("b"))
-                 .unionByName(small.select(F.col("b").alias("a"), F.col("low").alias("b")))
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+        large = both.withColumn("low", F.least("a", lowest)).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        # Dealt out by node before repeats are dropped, so that the window needs no shuffle of its own.
+        small = large.repartition("a").distinct().withColumn("low", lowest)
+        edges = (small.select(F.inline(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))))
                  .where("a != b").distinct().checkpoint())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
         if now == before:
