@@ -42,7 +42,7 @@ def _elements(spark: SparkSession, path: str, deepest: int) -> DataFrame:
     are closed, and no comma ends it) and text."""
     pieces = spark.read.text(path, lineSep=",").select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
-        F.col("_metadata.file_size").alias("size"), F.monotonically_increasing_id().alias("at"))
+        F.monotonically_increasing_id().alias("at"))
     # Quotes part a piece into text inside and outside of strings, once escaped characters are gone.
     parts = F.split(F.regexp_replace("value", r"(?s)\\.", ""), '"', -1)
     pieces = _before(pieces.withColumn("own_quotes", F.size(parts) - 1), {"quotes": F.col("own_quotes")})
@@ -53,9 +53,11 @@ def _elements(spark: SparkSession, path: str, deepest: int) -> DataFrame:
     parting = (F.col("quotes") + F.col("own_quotes")) % 2 == 0
     pieces = _before(pieces, {"element": (parting & (F.col("left") <= deepest)).cast("int"),
                               "section": (parting & (F.col("left") <= 1)).cast("int")})
+    sizes = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("file"), F.col("length").alias("size"))
     files = pieces.groupBy("file").agg(
-        ((F.sum("change") == 0) & (F.sum("own_quotes") % 2 == 0)
-         & (F.sum(F.octet_length("value") + 1) != F.first("size"))).alias("whole"))
+        ((F.sum("change") == 0) & (F.sum("own_quotes") % 2 == 0)).alias("closed"),
+        F.sum(F.octet_length("value") + 1).alias("read")).join(sizes, "file").select(
+        "file", (F.col("closed") & (F.col("read") != F.col("size"))).alias("whole"))
     place = F.struct("split", "at")
     return pieces.groupBy("file", "element").agg(
         F.min("section").alias("section"), F.min_by("opened", place).alias("opened"), F.max_by("left", place).alias("left"),
@@ -122,8 +124,8 @@ def read_json_columns(spark: SparkSession, path: str, schema: T.StructType = RAW
         return [[None if opened == 2 else name, i, _as_text(v)] for name, column in value.items()
                 for i, v in (column or {None: None}).items()]
 
-    found = materialize(_parse(_elements(spark, path, 2), ["", "{", '{"":{'], ["", "}", "}}"], entries,
-                               ["name", "i", "value"], "name string, i string, value string"))
+    found = _parse(_elements(spark, path, 2), ["", "{", '{"":{'], ["", "}", "}}"], entries,
+                   ["name", "i", "value"], "name string, i string, value string")
     titles = found.where("name is not null").select("file", "section", F.col("name").alias("title")).distinct()
     latest = {n: F.max_by(F.struct("value"), F.when(F.col("title") == n, F.col("element")))["value"].alias(n)
               for n in schema.fieldNames()}
