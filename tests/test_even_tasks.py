@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.joins import look_up
 from tillroll.operators.cleaning import transaction_stages
+from tillroll.plans.jobs import write_by_month
 from tillroll.sources.schemas import RAW_POS
 
 
@@ -28,3 +29,16 @@ def test_distinct_lines_are_read_from_a_stored_table(spark):
     row = ("t", "2025-03-01 10:00:00", "c", "p", 1.0, 2.0, "S", "No", None)
     stages = transaction_stages(spark.createDataFrame([row, row], RAW_POS))
     assert stages.deduped.count() == 1 and stages.deduped.inputFiles()
+
+
+def test_lines_of_one_time_are_written_by_several_tasks(spark, scratch):
+    # Made up: no line has a readable sale time, so cleaning gave all the same one.
+    lines = spark.range(4000).select(F.col("id").cast("string").alias("transaction_id"), F.lit("p").alias("product_id"),
+                                     F.lit("2025-03-01 10:00:00").cast("timestamp_ntz").alias("transaction_date"))
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        write_by_month(lines, f"{scratch}/sales")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    written = spark.read.parquet(f"{scratch}/sales")
+    assert written.count() == 4000 and len(written.inputFiles()) > 1
