@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.joins import look_up
 from tillroll.operators.cleaning import transaction_stages
-from tillroll.plans.jobs import write_by_month
+from tillroll.plans.data import RetailData
+from tillroll.plans.jobs import BUSINESS_QUERIES, write_by_month
 from tillroll.sources.schemas import RAW_POS
 
 
@@ -42,3 +43,12 @@ def test_lines_of_one_time_are_written_by_several_tasks(spark, scratch):
         spark.conf.unset("spark.sql.adaptive.enabled")
     written = spark.read.parquet(f"{scratch}/sales")
     assert written.count() == 4000 and len(written.inputFiles()) > 1
+
+
+def test_business_queries_share_lines_that_are_joined_once(spark, data_dir):
+    data = RetailData(spark, f"{data_dir}/sf0.001")
+    assert data.stored_lines.exceptAll(data.lines).isEmpty() and data.stored_lines.count() == data.lines.count()
+    builds = dict(BUSINESS_QUERIES)
+    for name in ("top_products_by_revenue", "store_ranking", "year_over_year"):
+        files = builds[name](data).inputFiles()
+        assert files and not any("products.parquet" in f for f in files)
