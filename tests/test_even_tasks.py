@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tillroll.functions.joins import look_up
-from tillroll.operators.cleaning import transaction_stages
+from tillroll.operators.cleaning import dedup_lines, transaction_stages
+from tillroll.operators.planning import active_months
 from tillroll.plans.data import RetailData
 from tillroll.plans.jobs import BUSINESS_QUERIES, write_by_month
 from tillroll.sources.schemas import RAW_POS
@@ -26,6 +29,41 @@ def test_lines_of_one_customer_go_to_several_tasks(spark):
     assert len(tasks) > 1 and max(r["count"] for r in tasks) < 4000
 
 
+def test_a_busier_customer_goes_to_more_tasks(spark):
+    lines = spark.range(60_000).select(F.when(F.col("id") >= 30_000, "walk-in").alias("customer_id"), F.col("id").alias("transaction_id"))
+    table = spark.createDataFrame([("walk-in", "VIP"), ("b", "Regular")], "customer_id string, segment string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    spark.conf.set("spark.sql.shuffle.partitions", 64)
+    try:
+        got = look_up(lines, table.hint("merge"), "customer_id", apart="transaction_id")
+        tasks = got.groupBy("customer_id", "segment", F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    for customer, segment in (("walk-in", "VIP"), (None, None)):
+        counts = [r["count"] for r in tasks if r.customer_id == customer and r.segment == segment]
+        assert sum(counts) == 30_000 and len(counts) > 8
+
+
+def dealt_out_before_counting(df) -> bool:
+    """The plan has no aggregate below the first exchange."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "REPARTITION_BY" in plan and "Aggregate" not in plan[plan.index("REPARTITION_BY"):]
+
+
+def test_repeats_are_looked_for_where_they_meet(spark):
+    row = ("t", "2025-03-01 10:00:00", "c", None, 1.0, 2.0, "S", "No", None)
+    lines = dedup_lines(spark.createDataFrame([row, row], RAW_POS).drop("received_at"))
+    assert lines.count() == 1 and dealt_out_before_counting(lines)
+
+
+def test_months_of_a_customer_are_counted_where_they_meet(spark):
+    dated = spark.createDataFrame([("c", dt.datetime(2025, 3, day)) for day in (1, 2)], "customer_id string, transaction_date timestamp_ntz")
+    active = active_months(dated)
+    assert active.count() == 1 and dealt_out_before_counting(active)
+
+
 def test_distinct_lines_are_read_from_a_stored_table(spark):
     row = ("t", "2025-03-01 10:00:00", "c", "p", 1.0, 2.0, "S", "No", None)
     stages = transaction_stages(spark.createDataFrame([row, row], RAW_POS))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import pct
+from ..functions.joins import deal_out
 from ..functions.ordering import materialize
 from .analytics import latest_sale_day
 from .cleaning import with_scalars
@@ -103,11 +104,18 @@ def missed_refills(dated: DataFrame, customers: DataFrame, least_days: int = REF
             .select("customer_id", "product_id", "purchase_days", "last_purchase", "usual_gap_days", "days_overdue"))
 
 
+def active_months(dated: DataFrame) -> DataFrame:
+    """The months in which each customer bought.
+
+    Lines are dealt out first, as a part of the feed has few of one customer and month."""
+    months = dated.select("customer_id", F.trunc("transaction_date", "month").alias("_month"))
+    return deal_out(months, "customer_id", "_month").distinct()
+
+
 def cohort_retention(dated: DataFrame, customers: DataFrame) -> DataFrame:
     """Of the registered customers who first bought in a month, how many bought in each month since."""
     # Down to one row for each month first, so the walk-in account has few rows in the join.
-    active = dated.select("customer_id", F.trunc("transaction_date", "month").alias("_month")).distinct().join(
-        customers.select("customer_id"), "customer_id", "left_semi")
+    active = active_months(dated).join(customers.select("customer_id"), "customer_id", "left_semi")
     first = F.min("_month").over(Window.partitionBy("customer_id"))
     since = F.months_between("_month", "_cohort").cast("bigint")
     counts = (active.withColumn("_cohort", first).groupBy("_cohort", since.alias("months_since"))
