@@ -102,14 +102,27 @@ def test_language_model(docs, texts):
         assert rows[i].base_score == pytest.approx(base) and rows[i].score < 0
     # The chances of all words and of an unknown one add up to one in every context.
     draw = np.random.default_rng(1)
-    words, context = np.arange(1, 6, dtype="u8"), draw.integers(0, 3, 50).astype("u2")
-    dishes = language_model.Dishes(0, [[np.ones(1, "u4"), words, np.full(5, 10), context, np.zeros(50, "i8")]], 0)
-    served = dishes.served()
-    t = language_model.Totals(np.bincount(dishes.context, dishes.tables, 1024), np.bincount(dishes.context, dishes.count, 1024),
-                              dishes.root_tables.sum(), served.sum(), 5.0, 0.6, 0.4)
-    known = dishes.chance(t, np.arange(5) * 1024 + 1).sum()
-    unknown = (1 + 0.6 * t.tables[1]) * (1 + 0.4 * t.root_tables) / 6 / (1 + t.root_customers) / (1 + t.customers[1])
-    assert known + unknown == pytest.approx(1)
+    counts = np.bincount(np.repeat(np.arange(5), 10) + 5 * draw.integers(0, 3, 50), minlength=15).astype("u4")
+    dishes = language_model.Dishes([[np.arange(3, dtype="u8"), np.full(3, 5), np.arange(5, dtype="u8"), np.tile(np.arange(5), 3), counts]])
+    served = np.bincount(dishes.word, dishes.tables)
+    shared = language_model.Shared(5, served.sum(), 5, 0.6, 0.4)
+    t = language_model.Totals(np.arange(3), np.bincount(dishes.context, dishes.tables), np.bincount(dishes.context, dishes.count),
+                              np.arange(5), served, np.full(5, 10), np.ones(5), shared)
+    known = np.bincount(dishes.context, dishes.chance(t))
+    unknown = (1 + 0.6 * t.tables) * (1 + 0.4 * shared.tables) / 6 / (1 + shared.customers) / (1 + t.customers)
+    assert known + unknown == pytest.approx(np.ones(3))
+
+
+@pytest.mark.parametrize("bucket_chars", [16_000_000, 20_000], ids=["one bucket", "many buckets"])
+def test_language_model_tells_every_preceding_word_apart(spark, bucket_chars):
+    # Each word is followed by one other only, so a text is hard to guess just where preceding words are mixed up.
+    texts = [(i, f"a{i} b{i} " * 20) for i in range(3000)]
+    got = language_model.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), bucket_chars=bucket_chars).toPandas()
+    learnt = got[~got.held_out]
+    n, words = 41 * len(learnt), 2 * len(learnt) + 1
+    assert len(got) == 3000 and (got.train_tokens == n).all() and (learnt.n_known == 41).all() and (got.n_known[got.held_out] == 1).all()
+    assert learnt.base_score.to_numpy() == pytest.approx(40 * np.log10(21 / (n + words + 1)) + np.log10((len(learnt) + 1) / (n + words + 1)))
+    assert learnt.perplexity.median() < 2
 
 
 def test_language_model_scores_rows_with_one_id_apart(spark):
